@@ -36,10 +36,20 @@ def money_avg(c: str | Column) -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Plain mean of a double column with an exact decimal sum (an aggregate)."""
+    """Plain mean of a money-valued double column with an exact decimal sum (an aggregate)."""
     return money_avg(c)
 
 
+def mean_of_doubles(c: str | Column) -> Column:
+    """Plain mean of an arbitrary double column, independent of addition order.
+
+    Values are summed as decimals with 18 places (error far below one unit in
+    the last place of the double result), then divided once.
+    """
+    col = _col(c)
+    return F.sum(col.cast("decimal(38,18)")).cast("double") / F.count(col).cast("double")
+
+
 def _floor_div(a: Column, b: Column) -> Column:
     """Exact floor division of non-negative whole decimals (no rounded quotient)."""
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.numeric import exact_mean, money_sum, pct_half_up, round_money_half_up, round_ratio_half_up
+from orderflow.functions.numeric import exact_mean, mean_of_doubles, money_sum, pct_half_up, round_money_half_up, round_ratio_half_up
 from orderflow.operators.gold import tier_rank
 
 
@@ -122,7 +122,7 @@ def daily_sales_trend(daily: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("unique_users"),
         F.sum("total_orders").cast("bigint").alias("total_orders"),
         money_sum("total_sales").alias("total_sales"),
-        F.avg("avg_order_value").alias("avg_order_value"),
+        mean_of_doubles("avg_order_value").alias("avg_order_value"),
     ).orderBy(F.col("order_date").desc_nulls_last())
 
 
@@ -146,7 +146,7 @@ def sales_summary(daily: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("total_users"),
         F.sum("total_orders").cast("bigint").alias("total_orders"),
         money_sum("total_sales").alias("total_revenue"),
-        F.avg("avg_order_value").alias("avg_order_value"),
+        mean_of_doubles("avg_order_value").alias("avg_order_value"),
     )
 
 
@@ -154,7 +154,7 @@ def top_users_by_sales(daily: DataFrame, n: int = 10) -> DataFrame:
     per_user = daily.groupBy("user_id").agg(
         F.sum("total_orders").cast("bigint").alias("total_orders"),
         money_sum("total_sales").alias("total_sales"),
-        F.avg("avg_order_value").alias("avg_order_value"),
+        mean_of_doubles("avg_order_value").alias("avg_order_value"),
         F.count(F.lit(1)).alias("active_days"),
     )
     order = [F.col("total_sales").desc(), F.col("user_id").asc()]
@@ -167,7 +167,7 @@ def product_summary(products: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("total_products"),
         F.sum("total_orders").cast("bigint").alias("total_orders"),
         money_sum("total_revenue").alias("total_revenue"),
-        F.avg("avg_price").alias("avg_price"),
+        mean_of_doubles("avg_price").alias("avg_price"),
     )
 
 

@@ -425,7 +425,7 @@ FROM daily QUALIFY rank <= 10"""
 
 DAILY_SALES_TREND = _with(*_S, DAILY_SALES) + f"""
 SELECT order_date, count(*) AS unique_users, CAST(sum(total_orders) AS BIGINT) AS total_orders,
-  {_money('total_sales')} AS total_sales, avg(avg_order_value) AS avg_order_value
+  {_money('total_sales')} AS total_sales, CAST(sum(CAST(CAST(avg_order_value AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(avg_order_value) AS avg_order_value
 FROM daily GROUP BY 1 ORDER BY 1 DESC NULLS LAST"""
 
 OPERATION_COUNTS = _with(*_S, AUDIT) + """
@@ -439,17 +439,17 @@ SELECT * FROM qsummary ORDER BY quarantine_count DESC, quarantine_date DESC, qua
 SALES_SUMMARY = _with(*_S, DAILY_SALES) + f"""
 SELECT count(DISTINCT order_date) AS total_days, count(DISTINCT user_id) AS total_users,
   CAST(sum(total_orders) AS BIGINT) AS total_orders, {_money('total_sales')} AS total_revenue,
-  avg(avg_order_value) AS avg_order_value FROM daily"""
+  CAST(sum(CAST(CAST(avg_order_value AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(avg_order_value) AS avg_order_value FROM daily"""
 
 TOP_USERS_BY_SALES = _with(*_S, DAILY_SALES) + f"""
 , u AS (SELECT user_id, CAST(sum(total_orders) AS BIGINT) AS total_orders, {_money('total_sales')} AS total_sales,
-   avg(avg_order_value) AS avg_order_value, count(*) AS active_days FROM daily GROUP BY 1)
+   CAST(sum(CAST(CAST(avg_order_value AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(avg_order_value) AS avg_order_value, count(*) AS active_days FROM daily GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, user_id) AS INTEGER) AS rank, user_id,
   total_orders, total_sales, avg_order_value, active_days FROM u QUALIFY rank <= 10"""
 
 PRODUCT_SUMMARY = _with(*_S, PRODUCTS) + f"""
 SELECT count(DISTINCT product_id) AS total_products, CAST(sum(total_orders) AS BIGINT) AS total_orders,
-  {_money('total_revenue')} AS total_revenue, avg(avg_price) AS avg_price FROM products"""
+  {_money('total_revenue')} AS total_revenue, CAST(sum(CAST(CAST(avg_price AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) / count(avg_price) AS avg_price FROM products"""
 
 LATEST_ORDERS = _with(*_S) + """
 SELECT CAST(row_number() OVER (ORDER BY order_timestamp DESC, processed_time DESC NULLS LAST,
