@@ -238,12 +238,13 @@ def cdc_metrics_summary(audit: DataFrame, hourly: bool = False) -> DataFrame:
 
 
 def realtime_metrics(silver: DataFrame, size: str = "5 minutes", late_after_seconds: float = 600,
-                     rsd: float = 0.05) -> DataFrame:
+                     rsd: float = 0.05, carry: Sequence[str] = ()) -> DataFrame:
     """Tumbling event-time windows: orders, revenue, mean, estimated distinct users and products.
 
     ``late_data_count`` counts rows whose file was read more than ten minutes
     after it landed.  The same body serves batch input and, under a
-    watermark, a stream.
+    watermark, a stream.  ``carry`` names columns, constant within a window,
+    passed through to the output.
     """
     rows = silver.filter(F.col("order_timestamp").isNotNull())
     agg = rows.groupBy(F.window("order_timestamp", size).alias("w")).agg(
@@ -253,6 +254,7 @@ def realtime_metrics(silver: DataFrame, size: str = "5 minutes", late_after_seco
         F.approx_count_distinct("product_id", rsd).alias("products_sold"),
         F.count_if(flag_file_lag(F.col("ingestion_time"), F.col("file_modified_time"),
                                  late_after_seconds)).alias("late_data_count"),
+        *[F.max(c).alias(c) for c in carry],
     )
     return agg.select(
         F.col("w.start").alias("window_start"),
@@ -263,6 +265,7 @@ def realtime_metrics(silver: DataFrame, size: str = "5 minutes", late_after_seco
         F.col("active_users").cast("bigint").alias("active_users"),
         F.col("products_sold").cast("bigint").alias("products_sold"),
         F.col("late_data_count").cast("bigint").alias("late_data_count"),
+        *carry,
     )
 
 

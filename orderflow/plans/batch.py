@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.clock import DEFAULT_NOW, as_instant
-from orderflow.operators import alerts, changes, gold, monitoring, quality, reports
+from orderflow.functions.numeric import pct_half_up
+from orderflow.operators import alerts, changes, gold, monitoring, quality, reports, windows
 from orderflow.plans.flow import OrderFlow
 from orderflow.sources import json_lines, tables
 
@@ -64,7 +65,7 @@ def daily_quality_scorecard(spark: SparkSession, base: str, rules=None) -> DataF
         (F.col("bronze_rows") - F.col("silver_rows") - F.col("null_user_id") - F.col("invalid_amount")
          - F.col("null_order_id")).alias("neither"),
         "files",
-        monitoring.pct_half_up(F.col("bronze_rows") - F.col("silver_rows"), F.col("bronze_rows")).alias("rejection_pct"),
+        pct_half_up(F.col("bronze_rows") - F.col("silver_rows"), F.col("bronze_rows")).alias("rejection_pct"),
     )
 
 
@@ -158,6 +159,12 @@ def realtime_metrics(spark: SparkSession, base: str) -> DataFrame:
     return gold.realtime_metrics(_flow(spark, base).silver)
 
 
+def watermarked_metrics(spark: SparkSession, base: str, delay: str = "10 minutes") -> DataFrame:
+    """Five-minute windows as a watermarked stream emits them when fed one micro-batch per processing hour."""
+    silver = _flow(spark, base).silver
+    return windows.watermarked_windows(silver, F.date_trunc("hour", "processed_time"), delay=delay)
+
+
 def restate_late_days(spark: SparkSession, base: str, cutoff: str = "2025-12-01 00:00:00") -> DataFrame:
     silver = _flow(spark, base).silver
     new_rows = silver.filter(~F.coalesce(F.col("processed_time") < as_instant(cutoff), F.lit(False)))
