@@ -529,3 +529,20 @@ BY_QUERY = {
     "latest_orders": LATEST_ORDERS,
     "bronze_preview": BRONZE_PREVIEW,
 }
+
+DAILY_SALES_PARTITIONED_WRITE = DAILY_USER_SALES
+
+DATED_SNAPSHOT = _with(*_S, USERS) + "SELECT *, DATE '2026-01-01' AS backup_date FROM users"
+
+QUARANTINE_RETENTION = _with(*_Q) + f"""
+SELECT * FROM quarantine WHERE quarantine_time >= {NOW} - INTERVAL 90 DAY"""
+
+AUDIT_RETENTION = _with(*_S, AUDIT) + f"""
+SELECT * FROM audit WHERE processed_time >= {NOW} - INTERVAL 365 DAY"""
+
+BY_QUERY.update({
+    "daily_sales_partitioned_write": DAILY_SALES_PARTITIONED_WRITE,
+    "dated_snapshot": DATED_SNAPSHOT,
+    "quarantine_retention": QUARANTINE_RETENTION,
+    "audit_retention": AUDIT_RETENTION,
+})
