@@ -546,3 +546,39 @@ BY_QUERY.update({
     "quarantine_retention": QUARANTINE_RETENTION,
     "audit_retention": AUDIT_RETENTION,
 })
+
+# Watermark replay: rows of micro-batch k (one per processing hour) kept when their event
+# time is not earlier than the running maximum of batch k-2 minus ten minutes.
+WATERMARK_KEPT = """wm_batches AS (
+  SELECT date_trunc('hour', processed_time) AS batch, max(order_timestamp) AS bmax
+  FROM silver WHERE order_timestamp IS NOT NULL AND processed_time IS NOT NULL GROUP BY 1),
+wm_running AS (SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  AS run FROM wm_batches),
+wm_drop AS (SELECT batch, lag(run, 2) OVER (ORDER BY batch) - INTERVAL 10 MINUTE AS drop_before FROM wm_running),
+wm_kept AS (SELECT s.* FROM silver s JOIN wm_drop m ON date_trunc('hour', s.processed_time) = m.batch
+  WHERE s.order_timestamp IS NOT NULL AND (m.drop_before IS NULL OR s.order_timestamp >= m.drop_before)),
+wm_windows AS (SELECT time_bucket(INTERVAL 5 MINUTE, order_timestamp) AS window_start FROM wm_kept GROUP BY 1
+  HAVING time_bucket(INTERVAL 5 MINUTE, order_timestamp) + INTERVAL 5 MINUTE
+         <= (SELECT max(bmax) FROM wm_batches) - INTERVAL 10 MINUTE)"""
+
+ORDER_TABLES_UPDATE = _with(*_S, QUARANTINE, DEDUPED, AUDIT, DAILY_SALES, PRODUCTS, HOURLY, USERS, QSUMMARY,
+                            QUALITY, WATERMARK_KEPT) + """
+SELECT 'bronze_orders' AS table_name, count(*) AS row_count FROM order_rows
+UNION ALL SELECT 'quarantine_orders', count(*) FROM quarantine
+UNION ALL SELECT 'silver_orders', count(*) FROM silver
+UNION ALL SELECT 'cdc_audit_log', count(*) FROM audit
+UNION ALL SELECT 'silver_orders_deduped', count(*) FROM deduped
+UNION ALL SELECT 'gold_daily_user_sales', count(*) FROM daily
+UNION ALL SELECT 'gold_product_performance', count(*) FROM products
+UNION ALL SELECT 'gold_hourly_metrics', count(*) FROM hourly
+UNION ALL SELECT 'gold_user_dimension', count(*) FROM users
+UNION ALL SELECT 'gold_realtime_metrics', count(*) FROM wm_windows
+UNION ALL SELECT 'quarantine_summary', count(*) FROM qsummary
+UNION ALL SELECT 'data_quality_metrics', count(*) FROM quality
+UNION ALL SELECT 'cdc_metrics_summary', count(*) FROM (SELECT DISTINCT processing_date, operation_type FROM audit)"""
+
+BY_QUERY.update({
+    "order_tables_update": ORDER_TABLES_UPDATE,
+    "bronze_to_silver_stream": SILVER_ORDERS,
+    "silver_to_gold_stream": DAILY_USER_SALES,
+})

@@ -55,3 +55,16 @@ def landing_files(spark: SparkSession, base: str) -> DataFrame:
 def order_json(spark: SparkSession, base: str) -> DataFrame:
     """Raw JSON Lines of files not yet read into bronze."""
     return read_table(spark, base, "order_json")
+
+
+def table_stream(spark: SparkSession, base: str, name: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream: each new Parquet file is picked up once."""
+    use_utc(spark)
+    path = table_path(base, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isdir(path) or "://" in path:
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
