@@ -90,6 +90,19 @@ def upsert_latest(silver: DataFrame, key: str = "order_id", sequence: str = "ord
     )
 
 
+def upsert_with_deletes(changes: DataFrame, is_delete: Column, key: str = "order_id",
+                        sequence: str = "order_timestamp") -> DataFrame:
+    """Keyed upsert where delete events take part like any change.
+
+    Per key the winning change is chosen as in ``upsert_latest`` (greatest
+    sequence, first arrival among equals); when it is a delete the key is
+    absent from the current table.  A later change with a greater sequence
+    brings the key back.
+    """
+    flagged = changes.withColumn("_delete", F.coalesce(is_delete, F.lit(False)))
+    return upsert_latest(flagged, key, sequence).filter(~F.col("_delete")).drop("_delete")
+
+
 def _with_ranges(kept: DataFrame, key: str, sequence: str, cols: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.col(sequence))
     nxt = F.lead(sequence).over(w)

@@ -582,3 +582,6 @@ BY_QUERY.update({
     "bronze_to_silver_stream": SILVER_ORDERS,
     "silver_to_gold_stream": DAILY_USER_SALES,
 })
+
+ORDER_UPSERT_WITH_DELETES = _with(*_S, UPSERTED) + "SELECT * FROM upserted WHERE operation_type IS DISTINCT FROM 'DELETE'"
+BY_QUERY["order_upsert_with_deletes"] = ORDER_UPSERT_WITH_DELETES

@@ -16,7 +16,7 @@ from orderflow.session import new_work_dir
 from orderflow.sources import tables
 from orderflow.sources.tables import BRONZE_SCHEMA
 from orderflow.streaming import gold as gold_stream
-from orderflow.streaming import validate
+from orderflow.streaming import upsert, validate
 
 
 def _validated(spark: SparkSession, base: str, out: str, max_files_per_trigger: int | None = None) -> None:
@@ -51,3 +51,16 @@ def silver_to_gold_stream(spark: SparkSession, base: str, out: str | None = None
         spark, os.path.join(out, "silver_orders"), os.path.join(out, "gold_daily_user_sales"),
         os.path.join(out, "gold_product_performance"), os.path.join(out, "_checkpoints", "gold"))
     return gold_stream.read_daily(spark, os.path.join(out, "gold_daily_user_sales"))
+
+
+def order_upsert_stream(spark: SparkSession, base: str, out: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keyed upsert of the silver stream by order id, sequenced by event time; returns the current table."""
+    out = out or new_work_dir(spark, "upsert")
+    _validated(spark, base, out)
+    reader = spark.readStream.schema(validate.SILVER_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    upsert.run_upsert(reader.parquet(os.path.join(out, "silver_orders")), os.path.join(out, "orders_current"),
+                      os.path.join(out, "_checkpoints", "upsert"))
+    return upsert.read_current(spark, os.path.join(out, "orders_current"), validate.SILVER_SCHEMA)

@@ -176,3 +176,21 @@ def test_daily_status_list_keeps_repeats_sorted(spark):
     r = gold.daily_user_sales(silver).collect()[0]
     assert r["order_statuses"] == ["Completed", "pending", "pending"]
     assert (r["total_orders"], r["total_sales"], r["unique_products"]) == (4, 11.0, 2)
+
+
+def test_upsert_with_deletes(spark):
+    # Made-up change events for two orders: o1 is deleted, o2 deleted then re-inserted later.
+    def row(o, minute, op, arrive):
+        ts = dt.datetime(2025, 12, 1, 0, minute, tzinfo=dt.timezone.utc)
+        clock = dt.datetime(2025, 12, 1, 1, arrive, tzinfo=dt.timezone.utc)
+        return (o, "u", "p", 1.0, "s", ts, None, clock, f"/f{arrive}", clock, op, clock)
+
+    rows = [row("o1", 1, "INSERT", 0), row("o1", 2, "DELETE", 1), row("o2", 1, "INSERT", 2),
+            row("o2", 2, "DELETE", 3), row("o2", 3, "INSERT", 4), row("o3", 5, "INSERT", 5),
+            row("o3", 4, "DELETE", 6)]
+    df = spark.createDataFrame(rows, "order_id string, user_id string, product_id string, amount double, "
+                               "status string, order_timestamp timestamp, created_at string, "
+                               "ingestion_time timestamp, source_file string, file_modified_time timestamp, "
+                               "operation_type string, processed_time timestamp")
+    cur = changes.upsert_with_deletes(df, F.col("operation_type") == "DELETE").collect()
+    assert sorted((r["order_id"], r["order_timestamp"].minute) for r in cur) == [("o2", 3), ("o3", 5)]

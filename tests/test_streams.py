@@ -44,3 +44,22 @@ def test_gold_stream_matches_batch(spark, sf_small, tmp_path):
     from orderflow.streaming import gold as gold_stream
     products = gold_stream.read_products(spark, f"{out}/gold_product_performance")
     assert_same_bag(products, sf_small, batch_sql.PRODUCT_PERFORMANCE)
+
+
+def test_upsert_stream_matches_batch_whatever_the_batches(spark, sf_small, tmp_path):
+    one = streams.order_upsert_stream(spark, sf_small, out=str(tmp_path / "u1"))
+    assert_same_bag(one, sf_small, batch_sql.ORDER_UPSERT_SCD1)
+    many = streams.order_upsert_stream(spark, sf_small, out=str(tmp_path / "u2"), max_files_per_trigger=1)
+    assert_same_bag(many, sf_small, batch_sql.ORDER_UPSERT_SCD1)
+    again = streams.order_upsert_stream(spark, sf_small, out=str(tmp_path / "u2"), max_files_per_trigger=1)
+    assert_same_bag(again, sf_small, batch_sql.ORDER_UPSERT_SCD1)
+
+
+def test_gold_stream_over_many_batches(spark, sf_small, tmp_path):
+    from orderflow.streaming import gold as gold_stream
+    out = str(tmp_path / "g2")
+    streams.bronze_to_silver_stream(spark, sf_small, out=out)
+    gold_stream.run_gold_stream(spark, f"{out}/silver_orders", f"{out}/daily", f"{out}/products",
+                                f"{out}/_checkpoints/gold", max_files_per_trigger=1)
+    assert_same_bag(gold_stream.read_daily(spark, f"{out}/daily"), sf_small, batch_sql.DAILY_USER_SALES)
+    assert_same_bag(gold_stream.read_products(spark, f"{out}/products"), sf_small, batch_sql.PRODUCT_PERFORMANCE)
