@@ -67,8 +67,15 @@ def all_pass(rules: Sequence[Rule]) -> Column:
 
 
 def expect_or_drop(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Keep the rows that pass every rule."""
-    return df.filter(all_pass(rules or order_rules()))
+    """Keep the rows that pass every rule.
+
+    The plain conjunction is used as the filter (a NULL result drops the row,
+    as a violation should), so Spark can push each rule into the Parquet scan.
+    """
+    cond = F.lit(True)
+    for _, pred in rules or order_rules():
+        cond = cond & pred
+    return df.filter(cond)
 
 
 def expect_or_fail(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -168,7 +175,7 @@ def quarantine_orders(bronze: DataFrame, landing: DataFrame | None = None,
     """
     failing = F.lit(False)
     for _, cond in quarantine_conditions():
-        failing = failing | F.coalesce(cond, F.lit(False))
+        failing = failing | cond
     if catch_all:
         failing = ~all_pass(order_rules())
     rows = bronze.filter(failing).withColumn("quarantine_reason", quarantine_reason(catch_all))

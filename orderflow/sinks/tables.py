@@ -22,15 +22,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the table's content; with ``partition_by``, rows are first grouped by those
+    columns so each partition folder is written by one task instead of one file per task."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
