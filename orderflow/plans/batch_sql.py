@@ -585,3 +585,22 @@ BY_QUERY.update({
 
 ORDER_UPSERT_WITH_DELETES = _with(*_S, UPSERTED) + "SELECT * FROM upserted WHERE operation_type IS DISTINCT FROM 'DELETE'"
 BY_QUERY["order_upsert_with_deletes"] = ORDER_UPSERT_WITH_DELETES
+
+SLA_ALERTS = _with(*_S, DEDUPED, HOURLY) + f"""
+, t AS (SELECT count(*) AS b,
+   count(*) FILTER (WHERE user_id IS NOT NULL AND amount > 0 AND order_id IS NOT NULL) AS s,
+   count(*) FILTER (WHERE user_id IS NULL OR amount <= 0 OR order_id IS NULL) AS q,
+   count(*) FILTER (WHERE ingestion_time >= {NOW} - INTERVAL 5 MINUTE) AS r FROM order_rows),
+p AS (SELECT {_pct('q', 'b')} AS q_pct, s - b AS over, r FROM t),
+l AS (SELECT avg(date_sub('second', ingestion_time, processed_time)) AS lat FROM silver
+      WHERE processed_time >= {NOW} - INTERVAL 1 HOUR),
+h AS (SELECT (SELECT late_data_pct FROM hourly ORDER BY metric_date DESC, metric_hour DESC LIMIT 1) AS late)
+SELECT 'low_throughput' AS rule, CAST(r AS DOUBLE) AS value,
+       CASE WHEN r < 10 THEN 'ALERT' ELSE 'OK' END AS grade FROM p
+UNION ALL SELECT 'quarantine_share', q_pct, CASE WHEN q_pct > 10 THEN 'ALERT' ELSE 'OK' END FROM p
+UNION ALL SELECT 'silver_over_bronze', CAST(over AS DOUBLE), CASE WHEN over > 0 THEN 'ALERT' ELSE 'OK' END FROM p
+UNION ALL SELECT 'latency', lat, CASE WHEN lat IS NULL THEN 'NO_DATA' WHEN lat < 10 THEN 'REALTIME'
+       WHEN lat < 60 THEN 'NEAR_REALTIME' WHEN lat < 300 THEN 'BATCH' ELSE 'BREACH' END FROM l
+UNION ALL SELECT 'late_data', late, CASE WHEN late IS NULL THEN 'NO_DATA' WHEN late < 5 THEN 'GREEN'
+       WHEN late <= 10 THEN 'YELLOW' ELSE 'RED' END FROM h"""
+BY_QUERY["sla_alerts"] = SLA_ALERTS
