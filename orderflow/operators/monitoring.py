@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.clock import as_instant, instant_minus, whole_minutes_between, whole_seconds_between
@@ -47,51 +47,64 @@ def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def latency_pairs(silver: DataFrame, bronze: DataFrame, now=None, lookback="10 minutes") -> DataFrame:
-    """Whole-second latency of every (recent silver row, bronze row) pair sharing an order id.
-
-    The lookback filter is applied to silver before the join, so only recent
-    rows are shuffled from that side; an order sent more than once gives
-    several pairs, and a latency may be negative.
+    """Distribution of whole-second latency over (recent silver row, bronze row) pairs sharing an order id.
+
+    Returns (latency_s, pairs): how many pairs have that latency.  Copies of an
+    order read from the same file share their clocks, so both sides are first
+    counted per (order id, clock); the join then meets one row per distinct
+    clock instead of every copy, and a heavily resent order cannot multiply
+    into all pairs of its copies.  The lookback filter applies to silver
+    before the join; a latency may be negative.
     """
     since = instant_minus(as_instant(now), lookback)
-    s = silver.filter(F.col("processed_time") >= since).select("order_id", "processed_time")
-    b = bronze.filter(F.col("order_id").isNotNull()).select("order_id", "ingestion_time")
-    return s.join(b, "order_id", "inner").select(
-        whole_seconds_between(F.col("ingestion_time"), F.col("processed_time")).alias("latency_s"))
+    s = (silver.filter(F.col("processed_time") >= since)
+         .groupBy("order_id", "processed_time").agg(F.count(F.lit(1)).alias("_ns")))
+    b = (bronze.filter(F.col("order_id").isNotNull())
+         .groupBy("order_id", "ingestion_time").agg(F.count(F.lit(1)).alias("_nb")))
+    pairs = s.join(b, "order_id", "inner").select(
+        whole_seconds_between(F.col("ingestion_time"), F.col("processed_time")).alias("latency_s"),
+        (F.col("_ns") * F.col("_nb")).alias("pairs"))
+    return pairs.groupBy("latency_s").agg(F.sum("pairs").alias("pairs"))
 
 
 def avg_latency(silver: DataFrame, bronze: DataFrame, now=None, lookback="10 minutes") -> DataFrame:
-    pairs = latency_pairs(silver, bronze, now, lookback)
-    return pairs.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg("latency_s").alias("avg_latency_seconds"),
+    dist = latency_pairs(silver, bronze, now, lookback)
+    return dist.agg(
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        (F.sum(F.col("latency_s") * F.col("pairs")) / F.sum("pairs")).cast("double").alias("avg_latency_seconds"),
     )
 
 
 def latency_stats(silver: DataFrame, bronze: DataFrame, now=None, lookback="10 minutes") -> DataFrame:
     """Mean, min, max and exact interpolated 95th percentile of pair latency.
 
-    The exact percentile keeps a value-to-frequency map per task; whole-second
-    latencies take few distinct values, so the map stays small.
+    The percentile takes each distinct latency with its pair count as
+    frequency, so it holds one entry per distinct whole-second value.
     """
-    pairs = latency_pairs(silver, bronze, now, lookback)
-    return pairs.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg("latency_s").alias("avg_latency_s"),
+    dist = latency_pairs(silver, bronze, now, lookback)
+    return dist.agg(
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        (F.sum(F.col("latency_s") * F.col("pairs")) / F.sum("pairs")).cast("double").alias("avg_latency_s"),
         F.min("latency_s").cast("bigint").alias("min_latency_s"),
         F.max("latency_s").cast("bigint").alias("max_latency_s"),
-        F.percentile("latency_s", 0.95).alias("p95_latency_s"),
+        F.percentile(F.col("latency_s"), 0.95, F.col("pairs")).alias("p95_latency_s"),
     )
 
 
-def latency_p95_approx(silver: DataFrame, bronze: DataFrame, now=None, lookback="10 minutes",
-                       accuracy: int = 10000) -> DataFrame:
-    """Exact pair count and an approximate 95th percentile (one of the observed latencies)."""
-    pairs = latency_pairs(silver, bronze, now, lookback)
-    return pairs.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.percentile_approx("latency_s", 0.95, accuracy).cast("bigint").alias("p95_latency_s"),
-    )
+def latency_p95_approx(silver: DataFrame, bronze: DataFrame, now=None, lookback="10 minutes") -> DataFrame:
+    """Exact pair count and a 95th percentile that is one of the observed latencies.
+
+    The value is the nearest-rank percentile (the smallest latency whose
+    cumulative pair count reaches 95% of all pairs), found by ordering the
+    distinct latency values only.
+    """
+    dist = latency_pairs(silver, bronze, now, lookback)
+    total = F.sum("pairs").over(Window.partitionBy())
+    running = F.sum("pairs").over(Window.orderBy("latency_s").rowsBetween(Window.unboundedPreceding, 0))
+    pick = dist.select("latency_s", total.alias("_n"), running.alias("_cum")).filter(
+        F.col("_cum") >= F.ceil(F.col("_n") * F.lit(0.95))).agg(F.min("latency_s").alias("p95_latency_s"))
+    count = dist.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"))
+    return one_row(count, pick).select("pairs", F.col("p95_latency_s").cast("bigint").alias("p95_latency_s"))
 
 
 def row_latency(silver: DataFrame, now=None, lookback="1 hour") -> DataFrame:

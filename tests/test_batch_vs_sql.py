@@ -72,3 +72,17 @@ def test_distinct_estimates_within_bounds(spark, sf_mid):
         ((F.abs(F.col("active_users") - F.col("u")) > F.greatest(F.lit(2), F.col("u") * 0.2)))
         | ((F.abs(F.col("products_sold") - F.col("p")) > F.greatest(F.lit(2), F.col("p") * 0.2)))).count()
     assert bad == 0
+
+
+def test_latency_p95_is_an_observed_nearest_rank(spark, sf_mid):
+    from orderflow.plans.batch import latency_p95_approx
+    from tests.compare import duckdb_rows
+    got = latency_p95_approx(spark, sf_mid, lookback="400 days").collect()[0]
+    sql = batch_sql._with(*batch_sql._S) + """
+    , pairs AS (SELECT date_sub('second', b.ingestion_time, s.processed_time) AS l
+                FROM silver s JOIN order_rows b ON s.order_id = b.order_id)
+    SELECT count(*), list_sort(list(l)) FROM pairs"""
+    n, values = duckdb_rows(sf_mid, sql)[1][0]
+    assert got["pairs"] == n
+    ranks = [i + 1 for i, v in enumerate(values) if v == got["p95_latency_s"]]
+    assert ranks and min(abs(r - 0.95 * n) for r in ranks) <= 0.01 * n
