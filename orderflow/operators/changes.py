@@ -114,19 +114,32 @@ def _with_ranges(kept: DataFrame, key: str, sequence: str, cols: Sequence[str])
     )
 
 
+def _first_arrival_per_sequence(silver: DataFrame, key: str, sequence: str) -> DataFrame:
+    """Per (key, sequence), the first row to arrive; shuffled on both columns, so one
+    heavily repeated key is spread over its distinct sequence values."""
+    w = Window.partitionBy(key, sequence).orderBy(*arrival_order())
+    return (
+        silver.filter(F.col(key).isNotNull() & F.col(sequence).isNotNull())
+        .withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .drop("_rn")
+    )
+
+
 def history_drop_stale(silver: DataFrame, key: str = "order_id", sequence: str = "order_timestamp") -> DataFrame:
     """Version history (type 2) that drops versions arriving out of order.
 
     Walking a key's rows in arrival order, a row is kept only when its sequence
-    is strictly greater than every earlier row's.  Ranges are half open and the
-    current version ends in NULL.
+    is strictly greater than every earlier row's.  Only the first arrival of a
+    sequence value can qualify, so rows are first reduced to those; the
+    ordered walk then sees one row per distinct sequence of the key.  Ranges
+    are half open and the current version ends in NULL.
     """
     cols = silver.columns
+    firsts = _first_arrival_per_sequence(silver, key, sequence)
     w = Window.partitionBy(key).orderBy(*arrival_order()).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max(sequence).over(w)
     kept = (
-        silver.filter(F.col(key).isNotNull() & F.col(sequence).isNotNull())
-        .withColumn("_seen", seen)
+        firsts.withColumn("_seen", F.max(sequence).over(w))
         .filter(F.col("_seen").isNull() | (F.col(sequence) > F.col("_seen")))
     )
     return _with_ranges(kept, key, sequence, cols)
@@ -138,14 +151,7 @@ def history_backfilled(silver: DataFrame, key: str = "order_id", sequence: str =
     Each distinct sequence value of a key is one version, taken from the first
     row to arrive with it; versions are ordered by sequence.
     """
-    cols = silver.columns
-    w = Window.partitionBy(key, sequence).orderBy(*arrival_order())
-    kept = (
-        silver.filter(F.col(key).isNotNull() & F.col(sequence).isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-    )
-    return _with_ranges(kept, key, sequence, cols)
+    return _with_ranges(_first_arrival_per_sequence(silver, key, sequence), key, sequence, silver.columns)
 
 
 AUDIT_COLUMNS = [
