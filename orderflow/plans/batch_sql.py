@@ -1,4 +1,4 @@
-"""Reference SQL for the batch queries, for DuckDB over the same stored tables.
+"""Plain-SQL statements of the batch queries, for DuckDB over the same stored tables.
 
 Each constant states, in plain SQL over the views ``order_rows``,
 ``landing_files`` and ``order_json``, what the query of the same name in
@@ -465,7 +465,7 @@ SELECT CAST(row_number() OVER (ORDER BY ingestion_time DESC NULLS LAST, source_f
   order_id, user_id, product_id, amount, status, order_timestamp, source_file, ingestion_time
 FROM order_rows QUALIFY rank <= 10"""
 
-# Query name -> reference SQL.
+# Query name -> its SQL statement.
 BY_QUERY = {
     "silver_orders": SILVER_ORDERS,
     "quarantine_orders": QUARANTINE_ORDERS,

@@ -1,4 +1,4 @@
-"""Every batch query with reference SQL returns the same bag of rows as DuckDB."""
+"""Every batch query that has an SQL statement returns the same bag of rows as DuckDB."""
 
 from __future__ import annotations
 
