@@ -16,7 +16,7 @@ from orderflow.session import new_work_dir
 from orderflow.sources import tables
 from orderflow.sources.tables import BRONZE_SCHEMA
 from orderflow.streaming import gold as gold_stream
-from orderflow.streaming import upsert, validate
+from orderflow.streaming import history, upsert, validate
 
 
 def _validated(spark: SparkSession, base: str, out: str, max_files_per_trigger: int | None = None) -> None:
@@ -64,3 +64,13 @@ def order_upsert_stream(spark: SparkSession, base: str, out: str | None = None,
     upsert.run_upsert(reader.parquet(os.path.join(out, "silver_orders")), os.path.join(out, "orders_current"),
                       os.path.join(out, "_checkpoints", "upsert"))
     return upsert.read_current(spark, os.path.join(out, "orders_current"), validate.SILVER_SCHEMA)
+
+
+def order_history_stream(spark: SparkSession, base: str, out: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Version history of orders maintained from the silver stream; returns the history table."""
+    out = out or new_work_dir(spark, "history")
+    _validated(spark, base, out)
+    history.run_history(spark, os.path.join(out, "silver_orders"), os.path.join(out, "order_history"),
+                        os.path.join(out, "_checkpoints", "history"), max_files_per_trigger=max_files_per_trigger)
+    return history.read_history(spark, os.path.join(out, "order_history"))

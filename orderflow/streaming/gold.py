@@ -35,13 +35,13 @@ def refresh_daily_sales(silver: DataFrame, touched_rows: DataFrame, daily_dir: s
 
 def refresh_products(spark: SparkSession, silver: DataFrame, touched_rows: DataFrame, product_dir: str) -> None:
     """Recompute the touched products and publish a new version of the product table."""
-    keys = touched_rows.select("product_id").distinct()
-    affected = silver.join(keys, silver["product_id"].eqNullSafe(keys["product_id"]), "left_semi")
+    keys = touched_rows.select(F.col("product_id").alias("_pid")).distinct()
+    affected = silver.join(keys, silver["product_id"].eqNullSafe(keys["_pid"]), "left_semi")
     fresh = gold.product_performance(affected)
     schema = fresh.schema
     if os.path.isdir(product_dir) and os.listdir(product_dir):
-        kept = sink.read_current(spark, product_dir, schema).join(
-            keys, F.col("product_id").eqNullSafe(keys["product_id"]), "left_anti")
+        current = sink.read_current(spark, product_dir, schema)
+        kept = current.join(keys, current["product_id"].eqNullSafe(keys["_pid"]), "left_anti")
         fresh = kept.unionByName(fresh)
     sink.publish_version(fresh, product_dir)
 

@@ -63,3 +63,38 @@ def test_gold_stream_over_many_batches(spark, sf_small, tmp_path):
                                 f"{out}/_checkpoints/gold", max_files_per_trigger=1)
     assert_same_bag(gold_stream.read_daily(spark, f"{out}/daily"), sf_small, batch_sql.DAILY_USER_SALES)
     assert_same_bag(gold_stream.read_products(spark, f"{out}/products"), sf_small, batch_sql.PRODUCT_PERFORMANCE)
+
+
+def test_history_stream_matches_batch(spark, sf_small, tmp_path):
+    one = streams.order_history_stream(spark, sf_small, out=str(tmp_path / "h1"))
+    assert_same_bag(one, sf_small, batch_sql.ORDER_HISTORY_SCD2)
+    many = streams.order_history_stream(spark, sf_small, out=str(tmp_path / "h2"), max_files_per_trigger=1)
+    assert_same_bag(many, sf_small, batch_sql.ORDER_HISTORY_SCD2)
+
+
+def _split_silver(spark, base, folder, files=6):
+    """Silver rows written as several files, so a stream with one file per trigger sees several batches."""
+    from orderflow.plans.batch import silver_orders
+    silver_orders(spark, base).repartition(files, "source_file").write.parquet(folder)
+
+
+def test_streams_over_several_micro_batches(spark, sf_small, tmp_path):
+    import os
+
+    from orderflow.streaming import gold as gold_stream
+    from orderflow.streaming import history, upsert
+    silver = str(tmp_path / "silver")
+    _split_silver(spark, sf_small, silver)
+    history.run_history(spark, silver, str(tmp_path / "hist"), str(tmp_path / "ck_h"), max_files_per_trigger=1)
+    assert len(os.listdir(tmp_path / "hist")) > 2
+    assert_same_bag(history.read_history(spark, str(tmp_path / "hist")), sf_small, batch_sql.ORDER_HISTORY_SCD2)
+    stream = spark.readStream.schema(validate.SILVER_SCHEMA).option("maxFilesPerTrigger", "1").parquet(silver)
+    upsert.run_upsert(stream, str(tmp_path / "cur"), str(tmp_path / "ck_u"))
+    assert len(os.listdir(tmp_path / "cur")) > 2
+    assert_same_bag(upsert.read_current(spark, str(tmp_path / "cur"), validate.SILVER_SCHEMA), sf_small,
+                    batch_sql.ORDER_UPSERT_SCD1)
+    gold_stream.run_gold_stream(spark, silver, str(tmp_path / "daily"), str(tmp_path / "prod"),
+                                str(tmp_path / "ck_g"), max_files_per_trigger=1)
+    assert_same_bag(gold_stream.read_daily(spark, str(tmp_path / "daily")), sf_small, batch_sql.DAILY_USER_SALES)
+    assert_same_bag(gold_stream.read_products(spark, str(tmp_path / "prod")), sf_small,
+                    batch_sql.PRODUCT_PERFORMANCE)
