@@ -109,6 +109,8 @@ def prints_of_different_texts(printed: DataFrame) -> DataFrame:
 
 
 def _with_class(rows: DataFrame, same: list[str]) -> DataFrame:
-    groups = rows.groupBy(*same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(
+        rows.groupBy(*same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "exact-groups"
+    )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return rows.join(groups, same).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
