@@ -186,7 +186,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     )
     repeated = strings.groupBy("string").count().where("count > 1").select("string")
     some = strings.join(repeated, "string", "left_semi").select("node", "low", F.col("low").alias("high"))
-    return marks.where("same").select("node", "low", "high").union(some)
+    return marks.where("same").select("node", "low", "high").union(stored(some, "suffix-repeats"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 from orderflow.session import new_work_dir
 
 
+#: Whether Spark deletes an action's shuffle files as soon as it is over.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared working folder and read it back.
 
     This cuts the lineage, so a lost executor costs no more than the stage that
-    was running, and gives Spark the table's true size to plan joins with.
+    was running, and gives Spark the table's true size to plan joins with.  The
+    shuffle files behind the table are no longer needed and go at once.
     """
     path = os.path.join(new_work_dir(df.sparkSession, label), "table")
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_UP)
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
