@@ -12,8 +12,9 @@ diagonal as texts that similar can drift.  Classes are the connected components.
 
 Large groups of candidates are not compared pair by pair.  Equal texts count
 once.  Then every group's first member is compared with the others, and groups
-that this joins into one class are done.  This repeats on what is left until all
-pairs between different classes are fewer than the texts; these are compared all.
+that this joins into one class are done.  This repeats on what is left until the
+pairs between different classes are about as few as the hashes; then all of these
+are compared.
 
 Edge cases: texts without words (null, empty, white space) are one class, since
 they are equal; a shorter text than five words is one run; a null doc_id joins a
@@ -141,7 +142,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     members = stored(members.join(shared, "bucket", "left_semi"), "near-members")
     wanted = members.select("node").distinct()
     compared = stored(keyed.join(wanted, "node", "left_semi").select("node", "text"), "near-compared")
-    classes = _classes(members, compared, unlike.count(), least)
+    classes = _classes(members, compared, SAMPLES * (unlike.count() + 10_000), least)
     named = (
         unlike.drop("sketch")
         .join(classes, "node", "left")

@@ -74,56 +74,56 @@ def balanced_shards(docs: DataFrame, shards: int = 40, bundles: int = 5_120, see
             "doc_id",
             (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.md5(text).alias("group"),
+            F.md5(text).alias("_group"),
         ),
         "shard-sizes",
     )
     bins = shard_of_bins(rows, shards, bundles)
-    placed = stored(with_shard(rows, *bins, bundles).drop("group"), "shard-placed")
+    placed = stored(with_shard(rows, *bins, bundles).drop("_group"), "shard-placed")
     return running_total(placed.withColumn("one", F.lit(1)), "shard", "one", ["doc_id", "text_crc32"], seed).select(
         "doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot")
     )
 
 
 def shard_of_bins(rows: DataFrame, shards: int, bundles: int) -> tuple[DataFrame, DataFrame]:
-    """From rows of (group, size): the heavy groups, and the shard of every bin.
+    """From rows of (_group, size): the heavy groups, and the shard of every bin.
 
     Heavier than the mean bundle are fewer than ``bundles`` groups, so both tables
     have a proven bound.
     """
-    groups = stored(rows.groupBy("group").agg(F.sum("size").alias("size")), "shard-groups")
+    groups = stored(rows.groupBy("_group").agg(F.sum("size").alias("size")), "shard-groups")
     total = groups.agg(F.sum("size")).first()[0] or 0
-    heavy = groups.where(F.col("size") * bundles > total).select(F.col("group").alias("heavy"))
+    heavy = groups.where(F.col("size") * bundles > total).select(F.col("_group").alias("_heavy"))
     bins = groups.withColumn(
-        "bin", F.when(F.col("size") * bundles > total, F.col("group")).otherwise(_bundle(bundles))
+        "_bin", F.when(F.col("size") * bundles > total, F.col("_group")).otherwise(_bundle(bundles))
     )
 
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bins = pd.concat([pd.DataFrame({"bin": [], "size": []}), *parts]).sort_values("bin")
-        yield pd.DataFrame({"bin": bins["bin"], "shard": difference(bins["size"].to_numpy("int64"), shards)})
+        bins = pd.concat([pd.DataFrame({"_bin": [], "size": []}), *parts]).sort_values("_bin")
+        yield pd.DataFrame({"_bin": bins["_bin"], "shard": difference(bins["size"].to_numpy("int64"), shards)})
 
-    summed = bins.groupBy("bin").agg(F.sum("size").alias("size"))
-    return heavy, stored(summed.coalesce(1).mapInPandas(assign, "bin string, shard int"), "shard-bins")
+    summed = bins.groupBy("_bin").agg(F.sum("size").alias("size"))
+    return heavy, stored(summed.coalesce(1).mapInPandas(assign, "_bin string, shard int"), "shard-bins")
 
 
 def _bundle(bundles: int):
-    return F.pmod(F.xxhash64("group"), F.lit(bundles)).cast("string")
+    return F.pmod(F.xxhash64("_group"), F.lit(bundles)).cast("string")
 
 
 def with_shard(rows: DataFrame, heavy: DataFrame, bins: DataFrame, bundles: int) -> DataFrame:
-    """Add ``shard`` to rows that have a ``group``; both bounded tables go to every task."""
-    own = F.coalesce("heavy", _bundle(bundles)).alias("bin")
+    """Add ``shard`` to rows that have a ``_group``; both bounded tables go to every task."""
+    own = F.coalesce("_heavy", _bundle(bundles)).alias("_bin")
     return (
-        rows.join(F.broadcast(heavy), F.col("group") == F.col("heavy"), "left")
+        rows.join(F.broadcast(heavy), F.col("_group") == F.col("_heavy"), "left")
         .select(*rows.columns, own)
-        .join(F.broadcast(bins), "bin")
-        .drop("bin")
+        .join(F.broadcast(bins), "_bin")
+        .drop("_bin")
     )
 
 
 def sharded_documents(docs: DataFrame, shards: int = 40, bundles: int = 5_120) -> DataFrame:
     """``docs`` with its ``shard``; texts stay where they are."""
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.drop("shard").withColumn("group", F.md5(text))
-    sizes = keyed.select("group", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"))
-    return with_shard(keyed, *shard_of_bins(sizes, shards, bundles), bundles).drop("group")
+    keyed = docs.drop("shard").withColumn("_group", F.md5(text))
+    sizes = keyed.select("_group", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"))
+    return with_shard(keyed, *shard_of_bins(sizes, shards, bundles), bundles).drop("_group")
