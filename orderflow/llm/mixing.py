@@ -105,8 +105,9 @@ def mixed_documents(
     more = F.when(here < F.col("_cut"), F.col("_size")).when(here == F.col("_cut"), F.col("_part")).otherwise(0)
     copies = F.col("_epochs") + F.when(F.col("_more") > 0, 1).otherwise(0)
     in_part = (F.col("_copy") > F.col("_epochs")) & (F.col("_more") < F.col("_size"))
-    head = F.format_string(r"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]+){%d}", F.col("_more"))
-    text = F.when(in_part, F.regexp_substr("text", head)).otherwise(F.col("text"))
+    parts = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    head = F.array_join(F.slice(parts, F.lit(1), F.col("_more").cast("int")), "")
+    text = F.when(in_part, head).otherwise(F.col("text"))
     return (
         docs.withColumn("_size", size)
         .where("_size > 0")

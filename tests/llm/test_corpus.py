@@ -72,6 +72,16 @@ def test_mix_meets_every_target(spark):
     assert dict(map(tuple, words_of)) == {s: n for s, n in taken.items() if n}
 
 
+def test_mix_cuts_a_long_document_after_the_right_word(spark):
+    long = "\n".join(f" word{i}" for i in range(30_000))
+    rows = mixing.mixed_documents(documents(spark, [long, long, long], ["a", "b", "c"])).collect()
+    words_of = Counter()
+    for r in rows:
+        assert long.startswith(r.text)
+        words_of[r.source] += len(r.text.split())
+    assert words_of == {"a": 15_000, "b": 30_000, "c": 45_000}
+
+
 def test_differencing_balances_and_keeps_equal_texts_together(spark):
     sizes = np.random.default_rng(2).integers(1, 1000, size=500)
     loads = np.bincount(shards.difference(sizes, 7), weights=sizes, minlength=7)
