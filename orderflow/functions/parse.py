@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A calendar date and time written yyyy-MM-dd HH:mm:ss or yyyy-MM-ddTHH:mm:ss,
 # optionally followed by a fraction of a second.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,9})?\z"
 
 
 def parse_event_time(c: str | Column) -> Column:

@@ -23,7 +23,7 @@ from orderflow.operators import changes, gold, windows
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sinks.tables import materialize
 from orderflow.sources import tables
-from orderflow.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA
+from orderflow.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA, EVERY_FILE
 from orderflow.streaming import ingest, validate
 
 STREAMED = ["bronze_orders", "quarantine_orders", "silver_orders", "cdc_audit_log"]
@@ -51,7 +51,7 @@ def stream_into_bronze(spark: SparkSession, base: str, out: str) -> None:
 
 
 def _stream_audit(spark: SparkSession, out: str) -> None:
-    silver = spark.readStream.schema(validate.SILVER_SCHEMA).option("recursiveFileLookup", "true").parquet(
+    silver = spark.readStream.schema(validate.SILVER_SCHEMA).options(**EVERY_FILE).parquet(
         os.path.join(out, "silver_orders"))
     q = (silver.writeStream.foreachBatch(
         lambda df, i: ingest.write_batch(changes.cdc_audit_log(df), os.path.join(out, "cdc_audit_log"), i))
@@ -75,7 +75,7 @@ def read_table(spark: SparkSession, out: str, name: str) -> DataFrame:
 def update_from_bronze(spark: SparkSession, out: str, landing: DataFrame | None, now=DEFAULT_NOW) -> DataFrame:
     """Everything downstream of the bronze table under ``out``; returns (table_name, row_count)."""
     use_utc(spark)
-    bronze_stream = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true").parquet(
+    bronze_stream = spark.readStream.schema(BRONZE_SCHEMA).options(**EVERY_FILE).parquet(
         os.path.join(out, "bronze_orders"))
     paths = {n: os.path.join(out, n) for n in TABLES}
     validate.run_validation(bronze_stream, landing, paths["silver_orders"], paths["quarantine_orders"],

@@ -17,8 +17,7 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -61,8 +60,25 @@ def version_path(table_root: str, version: int) -> str:
 
 def read_current(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
     """The newest published version of a table."""
-    with_version = StructType(schema.fields + [StructField(VERSION_COLUMN, LongType(), True)])
-    all_versions = spark.read.schema(with_version).parquet(table_root)
-    newest = all_versions.agg(F.max(VERSION_COLUMN).alias("_v"))
-    return all_versions.join(newest, all_versions[VERSION_COLUMN] == newest["_v"], "left_semi").select(
-        *schema.fieldNames())
+    published = versions(spark, table_root)
+    if not published:
+        raise FileNotFoundError(f"no published version in {table_root}")
+    return read_stored(spark, version_path(table_root, published[-1]), schema)
+
+
+def versions(spark: SparkSession, table_root: str) -> list[int]:
+    """The table's published versions, oldest first, on any file system that Spark reads.
+
+    A version counts once its write is committed, also if it holds no row.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(table_root)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(root)]
+    return sorted(
+        int(name.partition("=")[2])
+        for name in names
+        if name.startswith(f"{VERSION_COLUMN}=") and files.exists(hadoop.Path(f"{table_root}/{name}/_SUCCESS"))
+    )

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.session import use_utc
 
+# Files older than this (relative to the newest seen) would otherwise be skipped by the source.
+MAX_FILE_AGE = "36500d"
+# Stream options for a stored table: all its files, whatever their folder or age.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": MAX_FILE_AGE}
+
 BRONZE_COLUMNS = [
     "order_id", "user_id", "product_id", "amount", "status", "order_timestamp",
     "created_at", "_rescued_data", "ingestion_time", "source_file",
@@ -62,7 +67,7 @@ def table_stream(spark: SparkSession, base: str, name: str, schema: str,
     """A stored table read as a stream: each new Parquet file is picked up once."""
     use_utc(spark)
     path = table_path(base, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isdir(path) or "://" in path:

@@ -8,13 +8,12 @@ sums to the stored ones) makes a retried or repeated batch harmless.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import gold
 from orderflow.sinks import tables as sink
+from orderflow.sources.tables import EVERY_FILE
 from orderflow.streaming.validate import read_silver
 
 DAILY_SCHEMA = (
@@ -39,7 +38,7 @@ def refresh_products(spark: SparkSession, silver: DataFrame, touched_rows: DataF
     affected = silver.join(keys, silver["product_id"].eqNullSafe(keys["_pid"]), "left_semi")
     fresh = gold.product_performance(affected)
     schema = fresh.schema
-    if os.path.isdir(product_dir) and os.listdir(product_dir):
+    if sink.versions(spark, product_dir):
         current = sink.read_current(spark, product_dir, schema)
         kept = current.join(keys, current["product_id"].eqNullSafe(keys["_pid"]), "left_anti")
         fresh = kept.unionByName(fresh)
@@ -50,7 +49,7 @@ def run_gold_stream(spark: SparkSession, silver_dir: str, daily_dir: str, produc
                     max_files_per_trigger: int | None = None, continuous: str | None = None):
     from orderflow.streaming.validate import SILVER_SCHEMA
 
-    reader = spark.readStream.schema(SILVER_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(SILVER_SCHEMA).options(**EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     changes = reader.parquet(silver_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.changes import history_drop_stale
 from orderflow.session import use_utc
+from orderflow.sources.tables import EVERY_FILE
 from orderflow.streaming.validate import SILVER_SCHEMA, read_silver
 
 HISTORY_SCHEMA = SILVER_SCHEMA + ", __START_AT timestamp, __END_AT timestamp, __IS_CURRENT boolean"
@@ -25,7 +26,7 @@ HISTORY_SCHEMA = SILVER_SCHEMA + ", __START_AT timestamp, __END_AT timestamp, __
 def run_history(spark: SparkSession, silver_dir: str, target: str, checkpoint: str, key: str = "order_id",
                 max_files_per_trigger: int | None = None, continuous: str | None = None):
     use_utc(spark)
-    reader = spark.readStream.schema(SILVER_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(SILVER_SCHEMA).options(**EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     changes = reader.parquet(silver_dir)

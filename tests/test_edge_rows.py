@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.functions.parse import parse_event_time
 from orderflow.functions.numeric import pct_half_up
 from orderflow.operators import changes, gold, monitoring, quality
 from orderflow.sources import json_lines
@@ -194,3 +195,8 @@ def test_upsert_with_deletes(spark):
                                "operation_type string, processed_time timestamp")
     cur = changes.upsert_with_deletes(df, F.col("operation_type") == "DELETE").collect()
     assert sorted((r["order_id"], r["order_timestamp"].minute) for r in cur) == [("o2", 3), ("o3", 5)]
+
+
+def test_a_line_break_after_a_time_makes_it_no_time(spark):
+    rows = spark.createDataFrame([("2025-07-01 10:00:00\n",), ("2025-07-01 10:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_event_time("t")).collect()] == [True, False]

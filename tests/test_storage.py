@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.plans import batch, batch_sql, storage
 from orderflow.sinks import tables as sink
+from orderflow.sources import tables as source
 from tests.compare import assert_same_bag
 
 
@@ -50,3 +54,27 @@ def test_read_current_sees_newest_version(spark, tmp_path):
     sink.publish_version(df1.limit(2).withColumn("x", F.lit("b")), root)
     cur = sink.read_current(spark, root, df1.schema).collect()
     assert sorted(r["x"] for r in cur) == ["b", "b"]
+
+
+def test_a_version_without_rows_is_the_current_one(spark, tmp_path):
+    root = f"file://{tmp_path}/versions"
+    rows = spark.range(5)
+    assert sink.versions(spark, root) == []
+    sink.publish_version(rows, root)
+    assert sink.read_current(spark, root, rows.schema).count() == 5
+    time.sleep(0.01)
+    sink.publish_version(rows.where("id > 9"), root)
+    assert len(sink.versions(spark, root)) == 2
+    assert sink.read_current(spark, root, rows.schema).count() == 0
+
+
+def test_streams_take_files_of_any_age(spark, tmp_path):
+    folder = tmp_path / "rows"
+    for i in range(2):
+        spark.range(3).coalesce(1).write.mode("append").parquet(str(folder))
+    old = sorted(folder.glob("*.parquet"))[0]
+    os.utime(old, (time.time() - 40 * 86_400,) * 2)
+    stream = spark.readStream.schema("id long").options(**source.EVERY_FILE).parquet(str(folder))
+    query = stream.writeStream.format("memory").queryName("any_age").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("any_age").count() == 6
