@@ -16,17 +16,19 @@ def components(links: DataFrame) -> DataFrame:
     is tied to its root alone.  Neighbours are never gathered, only their minimum.
     """
     edges = stored(_ordered(links), "components")
-    size = _digest(edges)
-    while True:
-        both = edges.select("a", "b").union(edges.select("b", "a"))
+    while not _only_stars(edges):
+        both = _both_ways(edges)
         least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        wide = _ordered(both.where("b > a").join(least, "a").select("b", "low"))
-        least = wide.groupBy("a").agg(F.min("b").alias("low"))
-        tied = wide.join(least, "a")
-        edges = stored(_ordered(tied.select("b", "low").union(tied.select("a", "low"))), "components")
-        if size == (size := _digest(edges)):
-            roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-            return roots.union(roots.select("root", "root").distinct())
+        wide = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        tied = wide.join(wide.groupBy("a").agg(F.min("b").alias("low")), "a")
+        ends = tied.select("low", F.explode(F.array("a", "b")).alias("node"))
+        edges = stored(_ordered(ends.select("node", "low")), "components")
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.union(roots.select("root", "root").distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.inline(F.expr("array(struct(a, b), struct(b as a, a as b))")))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -38,5 +40,9 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _digest(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every larger end has one edge and is no edge's smaller end."""
+    ends = _both_ways(edges).groupBy("a").agg(
+        F.count_if(F.col("b") < F.col("a")).alias("roots"), F.count_if(F.col("b") > F.col("a")).alias("leaves")
+    )
+    return ends.where("roots > 1 or (roots = 1 and leaves > 0)").isEmpty()

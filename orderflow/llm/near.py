@@ -1,18 +1,22 @@
 """Near-duplicates by order MinHash, verified by banded alignment.
 
 Texts are lower-cased and cut into runs of five words.  A run that occurs again
-is labelled with its occurrence.  For each of ``SAMPLES`` hash functions, the
-``PICKED`` least runs are put back in text order and hashed together; unlike
-plain MinHash this sees where words stand, as edit distance does.  Texts that
-share such a hash are candidates.
+is labelled with its occurrence.  For each of ``SAMPLES`` hash functions, the least
+few runs are put back in text order and hashed together; unlike plain MinHash this
+sees where words stand, as edit distance does.  Texts that share such a hash are
+candidates.  Eight runs are picked, so that texts with no more than a passage in
+common seldom meet, while 56 tries find all but about one in 2,000 pairs at a
+similarity of 0.8.  Short texts have too few runs for that and pick four.
 
 Two texts are near-duplicates if their runs can be aligned so that matched runs
 are at least ``least`` of all runs.  The alignment looks only as far off the
 diagonal as texts that similar can drift.  Classes are the connected components.
 
 Large groups of candidates are not compared pair by pair.  Equal texts count
-once.  Then every group's first member is compared with the others, and groups
-that this joins into one class are done.  This repeats on what is left until the
+once.  Then every group's most central member, the one that shares most hashes with
+other texts, is compared with the others, as edited copies are closer to their
+original than to each other.  Groups that this joins into one class are done.  This
+repeats on what is left, leaving out pairs of the same class, until the
 pairs between different classes are about as few as the hashes; then all of these
 are compared.
 
@@ -37,9 +41,12 @@ from orderflow.llm.tables import stored
 from orderflow.llm.textbytes import byte_arrays
 from orderflow.llm.words import mixed, shingles, word_hashes
 
-SAMPLES = 24
-PICKED = 5
-SEEDS = np.random.default_rng(31_415).integers(1 << 63, size=SAMPLES, dtype=np.uint64)
+SAMPLES = 56
+#: Runs picked, for texts of at least so many runs and of less than so many.  The ranges
+#: overlap: two texts at a similarity of 0.8 or more are always both in one of them.
+PICKED = ((4, 0, 40), (8, 32, None))
+#: Odd factors; the products of the runs' hashes with each are in another random order.
+SEEDS = np.random.default_rng(31_415).integers(1 << 63, size=SAMPLES, dtype=np.uint64) | np.uint64(1)
 
 
 def labelled(runs: np.ndarray) -> np.ndarray:
@@ -60,17 +67,22 @@ def order_minhash(runs: np.ndarray) -> np.ndarray:
     if not len(runs):
         return np.zeros(0, np.int64)
     runs = labelled(runs)
+    fitting = [n for n, least, below in PICKED if least <= len(runs) and (below is None or len(runs) < below)]
+    return np.concatenate([_ordered_picks(runs, n) for n in fitting]).view(np.int64)
+
+
+def _ordered_picks(runs: np.ndarray, count: int) -> np.ndarray:
     out = SEEDS.copy()
-    together = max(1, (1 << 20) // len(runs))  # hash functions at a time, for long texts' sake
+    together = max(1, (1 << 17) // len(runs))  # hash functions at a time, for long texts' sake
     for i in range(0, SAMPLES, together):
         seeds = SEEDS[i : i + together, None]
-        if len(runs) > PICKED:
-            picked = np.sort(np.argpartition(mixed(runs ^ seeds), PICKED, axis=1)[:, :PICKED], axis=1)
+        if len(runs) > count:
+            picked = np.sort(np.argpartition(runs * seeds, count, axis=1)[:, :count], axis=1)
         else:
             picked = np.broadcast_to(np.arange(len(runs)), (len(seeds), len(runs)))
         for place in picked.T:
             out[i : i + together] = mixed(out[i : i + together] + runs[place])
-    return out.view(np.int64)
+    return out
 
 
 def aligned_share(first: np.ndarray, second: np.ndarray, least: float) -> float:
@@ -139,7 +151,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
     members = unlike.select("node", F.explode("sketch").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
-    members = stored(members.join(shared, "bucket", "left_semi"), "near-members")
+    members = stored(members.join(shared, "bucket"), "near-members")
+    central = members.groupBy("node").agg(F.sum("count").alias("shares"))
+    members = members.drop("count").join(central, "node").withColumn("root", F.col("node"))
+    members = stored(members, "near-members")
     wanted = members.select("node").distinct()
     compared = stored(keyed.join(wanted, "node", "left_semi").select("node", "text"), "near-compared")
     classes = _classes(members, compared, SAMPLES * (unlike.count() + 10_000), least)
@@ -156,7 +171,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def _classes(members: DataFrame, texts: DataFrame, enough: int, least: float) -> DataFrame:
-    """Node and root of all that are linked, from rows of (node, bucket)."""
+    """Node and root of all that are linked, from rows of (node, bucket, shares, root)."""
     links: list[DataFrame] = []
 
     def link(pairs: DataFrame) -> DataFrame:
@@ -166,13 +181,12 @@ def _classes(members: DataFrame, texts: DataFrame, enough: int, least: float) ->
         return components(reduce(DataFrame.union, links))
 
     while True:
-        first = stored(members.groupBy("bucket").agg(F.min("node").alias("first")), "near-first")
-        others = members.join(first, "bucket").where("node <> first")
-        classes = link(others.select(F.col("first").alias("a"), F.col("node").alias("b")))
-        members = stored(
-            others.drop("first").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")),
-            "near-rest",
-        )
+        first = F.min(F.struct(-F.col("shares"), F.col("node").alias("a"), F.col("root").alias("its_root")))
+        central = stored(members.groupBy("bucket").agg(first.alias("first")).select("bucket", "first.*"), "near-first")
+        others = members.join(central.select("bucket", "a", "its_root"), "bucket").where("node <> a")
+        classes = link(others.where("root <> its_root").select("a", F.col("node").alias("b")))
+        others = others.drop("a", "its_root", "root").join(classes, "node", "left")
+        members = stored(others.withColumn("root", F.coalesce("root", "node")), "near-rest")
         kinds = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
         split = (
             kinds.groupBy("bucket")
@@ -185,7 +199,7 @@ def _classes(members: DataFrame, texts: DataFrame, enough: int, least: float) ->
         members = members.join(split.select("bucket"), "bucket", "left_semi")
         if left <= enough:
             return link(_between_classes(members))
-        members = stored(members.drop("root"), "near-members")
+        members = stored(members, "near-members")
 
 
 def _between_classes(members: DataFrame) -> DataFrame:
