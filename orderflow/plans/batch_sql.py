@@ -556,7 +556,7 @@ wm_running AS (SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUND
   AS run FROM wm_batches),
 wm_drop AS (SELECT batch, lag(run, 2) OVER (ORDER BY batch) - INTERVAL 10 MINUTE AS drop_before FROM wm_running),
 wm_kept AS (SELECT s.* FROM silver s JOIN wm_drop m ON date_trunc('hour', s.processed_time) = m.batch
-  WHERE s.order_timestamp IS NOT NULL AND (m.drop_before IS NULL OR s.order_timestamp >= m.drop_before)),
+  WHERE s.order_timestamp IS NOT NULL AND (m.drop_before IS NULL OR time_bucket(INTERVAL 5 MINUTE, s.order_timestamp) + INTERVAL 5 MINUTE > m.drop_before)),
 wm_windows AS (SELECT time_bucket(INTERVAL 5 MINUTE, order_timestamp) AS window_start FROM wm_kept GROUP BY 1
   HAVING time_bucket(INTERVAL 5 MINUTE, order_timestamp) + INTERVAL 5 MINUTE
          <= (SELECT max(bmax) FROM wm_batches) - INTERVAL 10 MINUTE)"""

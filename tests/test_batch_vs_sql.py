@@ -39,7 +39,7 @@ r AS (SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECED
         FROM b),
 m AS (SELECT batch, lag(run, 2) OVER (ORDER BY batch) - INTERVAL 10 MINUTE AS drop_before FROM r),
 kept AS (SELECT s.* FROM silver s JOIN m ON date_trunc('hour', s.processed_time) = m.batch
-         WHERE s.order_timestamp IS NOT NULL AND (m.drop_before IS NULL OR s.order_timestamp >= m.drop_before))
+         WHERE s.order_timestamp IS NOT NULL AND (m.drop_before IS NULL OR time_bucket(INTERVAL 5 MINUTE, s.order_timestamp) + INTERVAL 5 MINUTE > m.drop_before))
 """
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderflow.plans import batch, batch_sql, storage
 from orderflow.sinks import tables as sink
 from orderflow.sources import tables as source
+from orderflow.streaming import ingest
 from tests.compare import assert_same_bag
 
 
@@ -78,3 +79,14 @@ def test_streams_take_files_of_any_age(spark, tmp_path):
     query = stream.writeStream.format("memory").queryName("any_age").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("any_age").count() == 6
+
+
+def test_a_retried_batch_keeps_its_files(spark, tmp_path):
+    folder = tmp_path / "rows" / "batch_id=0"
+    ingest.write_batch(spark.range(3), str(tmp_path / "rows"), 0)
+    files = sorted(os.listdir(folder))
+    ingest.write_batch(spark.range(3), str(tmp_path / "rows"), 0)
+    assert sorted(os.listdir(folder)) == files
+    (folder / "_SUCCESS").unlink()
+    ingest.write_batch(spark.range(3), str(tmp_path / "rows"), 0)
+    assert spark.read.parquet(str(folder)).count() == 3
