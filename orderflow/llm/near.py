@@ -5,7 +5,7 @@ is labelled with its occurrence.  For each of ``SAMPLES`` hash functions, the le
 few runs are put back in text order and hashed together; unlike plain MinHash this
 sees where words stand, as edit distance does.  Texts that share such a hash are
 candidates.  Eight runs are picked, so that texts with no more than a passage in
-common seldom meet, while 56 tries find all but about one in 2,000 pairs at a
+common seldom meet, while 56 tries find all but about one in 3,000 pairs at a
 similarity of 0.8.  Short texts have too few runs for that and pick four.
 
 Two texts are near-duplicates if their runs can be aligned so that matched runs
