@@ -50,7 +50,7 @@ SEEDS = np.random.default_rng(31_415).integers(1 << 63, size=SAMPLES, dtype=np.u
 
 
 def labelled(runs: np.ndarray) -> np.ndarray:
-    """Tell repeats of a run apart by their occurrence."""
+    """Tell repeats of a run apart by their occurrence; the first keeps its hash, as in texts without repeats."""
     order = np.argsort(runs, kind="stable")
     ranked = runs[order]
     new = np.append(True, ranked[1:] != ranked[:-1])
@@ -59,7 +59,7 @@ def labelled(runs: np.ndarray) -> np.ndarray:
     places = np.arange(len(runs))
     occurrence = np.empty(len(runs), np.uint64)
     occurrence[order] = places - np.maximum.accumulate(np.where(new, places, 0))
-    return mixed(runs + occurrence)
+    return np.where(occurrence > 0, mixed(runs + occurrence), runs)
 
 
 def order_minhash(runs: np.ndarray) -> np.ndarray:

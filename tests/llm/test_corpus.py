@@ -127,6 +127,16 @@ def test_near_duplicates_are_found_and_others_left_alone(spark):
     assert sum(r.kept for r in rows.values()) == len({r.class_id for r in rows.values()})
 
 
+def test_near_copies_meet_when_only_one_repeats_a_run():
+    for i in range(40):
+        text = words(i, 200)
+        sketches = [
+            near.order_minhash(near.shingles(near.word_hashes(np.frombuffer(" ".join(x).encode(), np.uint8))))
+            for x in (text, [*text, *text[:5]])
+        ]
+        assert np.intersect1d(*sketches).size
+
+
 def test_alignment_within_the_band_is_the_longest_common_subsequence():
     own = random.Random(4)
     for _ in range(200):
