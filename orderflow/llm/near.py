@@ -22,8 +22,9 @@ are compared.
 
 Edge cases: texts without words (null, empty, white space) are one class, since
 they are equal; a shorter text than five words is one run; a null doc_id joins a
-class but never names one, unless the class has no other; an empty table gives an
-empty result.
+class but never names one, and a class without any doc_id is named by a hash; rows
+that repeat a doc_id are judged by their own texts, and one row of a class is kept
+even if others equal it; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -136,19 +137,26 @@ def _share(least: float) -> Column:
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Per row of ``docs``: doc_id, class_id (the least doc_id of its class), class_size and kept.
 
-    ``docs`` has doc_id and text.  The row that names its class is kept.
+    ``docs`` has doc_id and text.  One row of each class is kept, of those that name it.
     """
-    texts = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-    keyed = texts.withColumn("key", F.when(F.col("text").rlike(r"\S"), F.md5("text")).otherwise("")).withColumn(
-        "node", F.coalesce("doc_id", F.xxhash64("key"))
-    )
-    rows = stored(keyed.select("doc_id", "node", "key", _sketch().alias("sketch")), "near-sketches")
-    unlike = stored(
-        rows.groupBy("key").agg(
-            F.min("node").alias("node"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
-        ),
-        "near-texts",
+    return _judged(_numbered(docs.select("doc_id", "text")), least).drop("_row")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that it stays the same."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-docs")
+
+
+def _judged(docs: DataFrame, least: float) -> DataFrame:
+    """What ``near_duplicates`` tells of each row, and its ``_row``."""
+    texts = docs.select("_row", "doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    keyed = texts.withColumn("key", F.when(F.col("text").rlike(r"\S"), F.md5("text")).otherwise(""))
+    rows = stored(keyed.select("_row", "doc_id", "key", _sketch().alias("sketch")), "near-sketches")
+    best = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "_row"))
+    unlike = rows.groupBy("key").agg(
+        best.alias("best"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
     )
+    unlike = stored(unlike.withColumn("node", F.col("best._row")), "near-texts")
     members = unlike.select("node", F.explode("sketch").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "near-members")
@@ -156,17 +164,22 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     members = members.drop("count").join(central, "node").withColumn("root", F.col("node"))
     members = stored(members, "near-members")
     wanted = members.select("node").distinct()
-    compared = stored(keyed.join(wanted, "node", "left_semi").select("node", "text"), "near-compared")
+    compared = keyed.select(F.col("_row").alias("node"), "text").join(wanted, "node", "left_semi")
+    compared = stored(compared, "near-compared")
     classes = _classes(members, compared, SAMPLES * (unlike.count() + 10_000), least)
     named = (
         unlike.drop("sketch")
         .join(classes, "node", "left")
-        .select("key", "copies", F.coalesce("root", "node").alias("class_id"))
+        .select("key", "copies", "best", F.coalesce("root", "node").alias("root"))
     )
-    sizes = named.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    of_key = stored(named.drop("copies").join(sizes, "class_id"), "near-classes")
+    about = named.groupBy("root").agg(F.sum("copies").alias("class_size"), F.min("best").alias("best"))
+    of_key = stored(named.select("key", "root").join(about, "root").drop("root"), "near-classes")
     return rows.join(of_key, "key").select(
-        "doc_id", "class_id", "class_size", (F.col("node") == F.col("class_id")).alias("kept")
+        "_row",
+        "doc_id",
+        F.coalesce("best.doc_id", F.xxhash64("best.key")).alias("class_id"),
+        "class_size",
+        (F.col("_row") == F.col("best._row")).alias("kept"),
     )
 
 
@@ -213,5 +226,6 @@ def _between_classes(members: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stand for their class."""
-    kept = near_duplicates(docs, least).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept.distinct(), F.col("doc_id") == F.col("_kept"), "left_semi")
+    numbered = _numbered(docs)
+    kept = _judged(numbered, least).where("kept").select("_row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)

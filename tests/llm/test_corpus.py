@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderflow.llm import decontaminate, exact, graph, language, links, mixing, near, repeats, shards, tokens, warc
 from tests.llm.rows import DOCS, ODD, documents, words
 
@@ -127,6 +128,19 @@ def test_near_duplicates_are_found_and_others_left_alone(spark):
     assert sum(r.kept for r in rows.values()) == len({r.class_id for r in rows.values()})
 
 
+def test_one_row_of_each_class_stays_whatever_its_doc_id(spark):
+    first, second, third, fourth, fifth = (" ".join(words(3000 + i, 200)) for i in range(5))
+    rows = [(None, first), (4, first + " end"), (3, first), (None, second), (None, second + " end"), (5, third), (5, third)]
+    rows += [(5, fourth), (None, fifth)]
+    docs = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(3, first), (5, third), (5, fourth), (None, fifth)} < set(kept)
+    found = near.near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 5
+    assert sorted(r.class_size for r in found) == [1, 1, 2, 2, 2, 2, 3, 3, 3]
+    assert [r.class_id for r in found if r.class_size == 3] == [3, 3, 3]
+
+
 def test_near_copies_meet_when_only_one_repeats_a_run():
     for i in range(40):
         text = words(i, 200)
