@@ -9,6 +9,9 @@ the words read at a few sampled steps is a locality-sensitive hash.
 Every item-sized window of every document is looked at.  Each repetition uses
 other random bits and starts at another place inside the window, so edits in one
 place can't hide an item; their number follows from the recall that is asked for.
+Short items have too few places to start from.  They are cut into one part more than
+they may have edits, so that one part is always left whole, and found by that.
+
 What an item shares a hash with is then checked: it counts if the item turns into
 some part of the document by at most ``edits`` times its words in edits.
 
@@ -30,11 +33,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.textbytes import byte_arrays
-from orderflow.llm.words import mixed, word_hashes
+from orderflow.llm.words import mixed, shingles, word_hashes
 
 HIT = "array<struct<item_id:long,edits:int,item_words:int,first_word:int>>"
-#: Walks are this many steps long, for items of at least as many words.
-WALKS = (8, 4, 1)
+#: Walks are this many steps long.
+STEPS = 8
+#: Items of fewer words are found by their parts.
+WALKED = 18
 TOGETHER = 1 << 17
 #: Punctuation separates words; letters, digits and all but ASCII make them.
 IN_WORDS = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
@@ -77,7 +82,7 @@ def edits_to_find(item: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class Walk:
-    """One repetition over the items whose length allows its steps."""
+    """One repetition over the items that are long enough for walks."""
 
     def __init__(self, items: list[np.ndarray], steps: int, number: int, of: int):
         random = np.random.default_rng([steps, number])
@@ -112,6 +117,25 @@ class Walk:
         return starts, hashes
 
 
+class Parts:
+    """All parts of ``length`` words that short items are cut into: item, first word and the part's words."""
+
+    def __init__(self, parts: list[tuple[int, int, np.ndarray]], length: int):
+        self.length = length
+        self.seen = np.zeros(1 << 18, bool)
+        self.found: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for item, start, words in parts:
+            hashed = shingles(words, length)
+            self.seen[hashed >> np.uint64(46)] = True
+            self.found[int(hashed[0])].append((item, start))
+
+    def run(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts where a part may stand, and the hashes of what stands there."""
+        hashes = shingles(words, self.length)[starts]
+        like = np.flatnonzero(self.seen[hashes >> np.uint64(46)])
+        return starts[like], hashes[like]
+
+
 class Items:
     """Benchmark items, ready to be found."""
 
@@ -122,17 +146,25 @@ class Items:
         self.words = [words.tolist() for _, words in named]
         self.kinds = [set(words) for words in self.words]
         self.edits = edits
-        self.walks: list[tuple[list[int], Walk]] = []
-        for steps, below in zip(WALKS, (math.inf, *WALKS), strict=False):
-            own = [i for i, (_, words) in enumerate(named) if steps <= len(words) < below]
-            count = repetitions(recall, edits, steps)
-            self.walks += [(own, Walk([named[i][1] for i in own], steps, k, count)) for k in range(count) if own]
+        long = [i for i, words in enumerate(self.words) if len(words) >= WALKED]
+        count = repetitions(recall, edits, STEPS)
+        self.walks: list[tuple[list[int], Walk | Parts]] = [
+            (long, Walk([named[i][1] for i in long], STEPS, k, count)) for k in range(count) if long
+        ]
+        parts: dict[int, list[tuple[int, int, np.ndarray]]] = defaultdict(list)
+        for i, (_, words) in enumerate(named):
+            if len(words) < WALKED:
+                start = 0
+                for part in np.array_split(words, int(edits * len(words)) + 1):
+                    parts[len(part)].append((i, start, part))
+                    start += len(part)
+        self.walks += [(list(range(len(named))), Parts(own, length)) for length, own in parts.items()]
 
     def find(self, texts: list[np.ndarray]) -> list[list[dict]]:
         """The items in each of several texts, given as rows of words."""
         out: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
         ends = np.cumsum([0, *map(len, texts)])
-        joined = np.concatenate([*texts, np.zeros(max(WALKS), np.uint64)])
+        joined = np.concatenate([*texts, np.zeros(WALKED, np.uint64)])
         looked = set()
         for own, walk in self.walks:
             starts, hashes = walk.run(joined, np.arange(ends[-1]))

@@ -244,6 +244,20 @@ def test_token_counts_follow_edits(spark):
 def test_trust_and_distrust_follow_links(spark):
     rules = [links.Rule("good.org/", "allow"), links.Rule("bad.com/", "block"), links.Rule("good.org/x/", "block")]
     link = '<a href="http://{}/">l</a>'
+def test_short_items_are_found_at_the_edit_limit():
+    own = random.Random(8)
+    for length in range(5, 21):
+        items = [[f"item{i}word{j}" for j in range(length)] for i in range(300)]
+        bench = decontaminate.Items([(i, " ".join(item)) for i, item in enumerate(items)], 0.2, 0.99)
+        texts = []
+        for item in items:
+            edits = own.sample(range(length), length // 5)
+            body = [f"new{own.randrange(10**6)}" if j in edits else word for j, word in enumerate(item)]
+            texts.append(" ".join([*words(own.randrange(10**6), 10), *body, *words(own.randrange(10**6), 10)]))
+        found = bench.find([decontaminate.plain_words(np.frombuffer(text.encode(), np.uint8)) for text in texts])
+        assert sum([hit["item_id"] for hit in hits] == [i] for i, hits in enumerate(found)) >= 0.99 * len(items)
+
+
     pages = [
         (1, "http://GOOD.org/a?q#f", link.format("friend.net")),
         (2, "https://bad.com/", None),
