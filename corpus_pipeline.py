@@ -31,8 +31,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share of words."""
-    return mixing.mixed_documents(docs)
+    """Repeat or leave out documents until every source has its share of words, to the nearest document."""
+    return mixing.mixed_documents(docs, whole=True)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -83,13 +83,14 @@ def mix(
 
 
 def mixed_documents(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: int = 3, seed: int = 7
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: int = 3, seed: int = 7, whole: bool = False
 ) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated or left out as ``mix`` says.
 
     A source's cut is one point in its random order, so a table with a row per
     source decides about every text where it lies.  The document at the cut ends
-    after the words that are taken.  Documents without words are in no mix.
+    after the words that are taken; with ``whole`` it is taken whole or not at all,
+    whichever is nearer to the budget.  Documents without words are in no mix.
     """
     rows = _shares(docs, weights, max_epochs, seed)
     place = F.struct(order_key(["doc_id", "size"], seed).alias("key"), "doc_id", "size")
@@ -102,7 +103,8 @@ def mixed_documents(
     )
     size = word_count("text")
     here = F.struct(order_key(["doc_id", "_size"], seed).alias("key"), "doc_id", F.col("_size").alias("size"))
-    more = F.when(here < F.col("_cut"), F.col("_size")).when(here == F.col("_cut"), F.col("_part")).otherwise(0)
+    part = F.when(2 * F.col("_part") >= F.col("_size"), F.col("_size")).otherwise(0) if whole else F.col("_part")
+    more = F.when(here < F.col("_cut"), F.col("_size")).when(here == F.col("_cut"), part).otherwise(0)
     copies = F.col("_epochs") + F.when(F.col("_more") > 0, 1).otherwise(0)
     in_part = (F.col("_copy") > F.col("_epochs")) & (F.col("_more") < F.col("_size"))
     parts = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))

@@ -85,6 +85,17 @@ def test_mix_cuts_a_long_document_after_the_right_word(spark):
 
 def test_differencing_balances_and_keeps_equal_texts_together(spark):
     sizes = np.random.default_rng(2).integers(1, 1000, size=500)
+def test_corpus_mix_keeps_documents_whole(spark):
+    texts = [" ".join(words(i, 50 + i)) for i in range(60)]
+    docs = documents(spark, texts, [["a", "b", "c"][i % 3] for i in range(60)])
+    target = {r.source: r.target for r in mixing.mix(docs).join(docs.select("doc_id", "source"), "doc_id").collect()}
+    taken = Counter()
+    for r in corpus_pipeline.mix_sources(spark, docs, "").collect():
+        assert r.text == texts[r.doc_id]
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - target[s]) <= 55 for s in "abc")
+
+
     loads = np.bincount(shards.difference(sizes, 7), weights=sizes, minlength=7)
     assert loads.max() - loads.min() <= 2
     assert sorted(shards.difference(np.array([8, 7, 6, 5, 4]), 2).tolist()) in ([0, 0, 0, 1, 1], [0, 0, 1, 1, 1])
