@@ -15,8 +15,14 @@ from orderflow.llm.tables import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a clear language; ``lang`` becomes the one found."""
-    found = language.with_language(docs, language.learn(docs)).where("not ambiguous")
+    """Drop documents without a clear language; ``lang`` becomes the one found.
+
+    If no document is labelled, no language can be told, and all that have a letter stay.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(language.has_letter("text"))
+    found = language.with_language(docs, model).where("not ambiguous")
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -115,6 +115,10 @@ def learn(docs: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
     return LanguageModel.fit(counts)
 
 
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(text: str, model: LanguageModel, ambiguous_below: float = 0.02) -> Column:
     """A struct of lang_pred, score and ambiguous for the text column named ``text``."""
 
@@ -138,8 +142,7 @@ def language_of(text: str, model: LanguageModel, ambiguous_below: float = 0.02)
     )
     if not model.languages:
         return nothing
-    known = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return F.when(known, predict(F.lower(text))).otherwise(nothing)
+    return F.when(has_letter(text), predict(F.lower(text))).otherwise(nothing)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

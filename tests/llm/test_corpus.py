@@ -222,6 +222,12 @@ def test_languages_of_held_out_texts(spark):
 
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, " ".join(words(1000 + i, 15 + i % 40))) for i in range(60)] + [(None, "short one"), (61, None)]
+def test_corpus_without_labels_keeps_all_that_have_a_letter(spark):
+    docs = documents(spark, ["some text", "другой текст", "12 !?", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
     texts, planted = [], set()
     for i, (_, text) in enumerate(items[:60]):
         body = edited(text.split(), 0.05, i)
