@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,8 +85,6 @@ def test_mix_cuts_a_long_document_after_the_right_word(spark):
     assert words_of == {"a": 15_000, "b": 30_000, "c": 45_000}
 
 
-def test_differencing_balances_and_keeps_equal_texts_together(spark):
-    sizes = np.random.default_rng(2).integers(1, 1000, size=500)
 def test_corpus_mix_keeps_documents_whole(spark):
     texts = [" ".join(words(i, 50 + i)) for i in range(60)]
     docs = documents(spark, texts, [["a", "b", "c"][i % 3] for i in range(60)])
@@ -96,6 +96,8 @@ def test_corpus_mix_keeps_documents_whole(spark):
     assert all(abs(taken[s] - target[s]) <= 55 for s in "abc")
 
 
+def test_differencing_balances_and_keeps_equal_texts_together(spark):
+    sizes = np.random.default_rng(2).integers(1, 1000, size=500)
     loads = np.bincount(shards.difference(sizes, 7), weights=sizes, minlength=7)
     assert loads.max() - loads.min() <= 2
     assert sorted(shards.difference(np.array([8, 7, 6, 5, 4]), 2).tolist()) in ([0, 0, 0, 1, 1], [0, 0, 1, 1, 1])
@@ -220,14 +222,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.with_language(docs, nothing).collect()} == {"und"}
 
 
-def test_edited_benchmark_items_are_found(spark):
-    items = [(i, " ".join(words(1000 + i, 15 + i % 40))) for i in range(60)] + [(None, "short one"), (61, None)]
 def test_corpus_without_labels_keeps_all_that_have_a_letter(spark):
     docs = documents(spark, ["some text", "другой текст", "12 !?", "", None]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
 
 
+def test_edited_benchmark_items_are_found(spark):
+    items = [(i, " ".join(words(1000 + i, 15 + i % 40))) for i in range(60)] + [(None, "short one"), (61, None)]
     texts, planted = [], set()
     for i, (_, text) in enumerate(items[:60]):
         body = edited(text.split(), 0.05, i)
@@ -242,6 +244,20 @@ def test_corpus_without_labels_keeps_all_that_have_a_letter(spark):
     assert clean.columns == docs.columns and clean.count() == docs.count() - len({doc for doc, _ in found})
 
 
+def test_short_items_are_found_at_the_edit_limit():
+    own = random.Random(8)
+    for length in range(5, 21):
+        items = [[f"item{i}word{j}" for j in range(length)] for i in range(300)]
+        bench = decontaminate.Items([(i, " ".join(item)) for i, item in enumerate(items)], 0.2, 0.99)
+        texts = []
+        for item in items:
+            edits = own.sample(range(length), length // 5)
+            body = [f"new{own.randrange(10**6)}" if j in edits else word for j, word in enumerate(item)]
+            texts.append(" ".join([*words(own.randrange(10**6), 10), *body, *words(own.randrange(10**6), 10)]))
+        found = bench.find([decontaminate.plain_words(np.frombuffer(text.encode(), np.uint8)) for text in texts])
+        assert sum([hit["item_id"] for hit in hits] == [i] for i, hits in enumerate(found)) >= 0.99 * len(items)
+
+
 def test_token_counts_follow_edits(spark):
     ranks = tokens.read_ranks()
     encode = tokens.encoding(ranks)
@@ -261,20 +277,6 @@ def test_token_counts_follow_edits(spark):
 def test_trust_and_distrust_follow_links(spark):
     rules = [links.Rule("good.org/", "allow"), links.Rule("bad.com/", "block"), links.Rule("good.org/x/", "block")]
     link = '<a href="http://{}/">l</a>'
-def test_short_items_are_found_at_the_edit_limit():
-    own = random.Random(8)
-    for length in range(5, 21):
-        items = [[f"item{i}word{j}" for j in range(length)] for i in range(300)]
-        bench = decontaminate.Items([(i, " ".join(item)) for i, item in enumerate(items)], 0.2, 0.99)
-        texts = []
-        for item in items:
-            edits = own.sample(range(length), length // 5)
-            body = [f"new{own.randrange(10**6)}" if j in edits else word for j, word in enumerate(item)]
-            texts.append(" ".join([*words(own.randrange(10**6), 10), *body, *words(own.randrange(10**6), 10)]))
-        found = bench.find([decontaminate.plain_words(np.frombuffer(text.encode(), np.uint8)) for text in texts])
-        assert sum([hit["item_id"] for hit in hits] == [i] for i, hits in enumerate(found)) >= 0.99 * len(items)
-
-
     pages = [
         (1, "http://GOOD.org/a?q#f", link.format("friend.net")),
         (2, "https://bad.com/", None),
@@ -309,6 +311,26 @@ def test_derivatives_link_to_their_source(spark):
         assert named["warc-payload-digest"] == "sha1:X" and named["warc-block-digest"] == warc.digest(block)
 
 
+def test_encoded_responses_are_read():
+    page = "<html><body><p>One<p>zwei é</body></html>".encode()
+    packed = gzip.compress(page[:20]) + gzip.compress(page[20:])
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(x), x) for x in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    bodies = [
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),
+        ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15)),
+        ("Content-Encoding: br", pa.compress(page, "brotli", asbytes=True)),
+        ("Content-Encoding: zstd", pa.compress(page, "zstd", asbytes=True)),
+    ]
+    for encoding, body in bodies:
+        http = f"HTTP/1.1 200 OK\r\nLink: <a>\r\nLink: <b>\r\n{encoding}\r\n\r\n".encode() + body
+        about, text = warc.derive(b"WARC/1.0\r\nWARC-Type: response\r\n\r\n" + http)
+        assert text["content"] == "One\nzwei é"
+        assert "http-link: <a>\r\nhttp-link: <b>\r\n" in about["content"]
+        assert f"WARC-Payload-Digest: {warc.digest(body)}\r\n".encode() in text["record"]
+
+
 def test_empty_tables_and_extra_columns(spark):
     empty = documents(spark, ["x"]).where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
