@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontaminate, exact, language, links, mixing, near, repeats, shards
+from orderflow.llm import bpe, decontaminate, exact, language, links, mixing, near, repeats, shards
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -74,3 +74,18 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens each document has, and digests of them and of the text that they decode to.
+
+    ``vocabulary`` is the path of a tokenizer file, by default the 50k byte-level one.
+    """
+    content = bpe.read_vocabulary(vocabulary)
+    tokens = bpe.with_ids(_read(spark, folder, "documents").select("doc_id", "text"), content)
+    return bpe.with_decoded(tokens, content).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
