@@ -38,7 +38,7 @@ from orderflow.llm.tokens import CUT
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NO_PAIR = (1 << 63) - 1
 #: Words encoded together, and how many may be remembered with their ids.
-TOGETHER, REMEMBERED = 200_000, 300_000
+TOGETHER, REMEMBERED = 200_000, 500_000
 #: From this many bytes on, words merge one by one.
 LONG = 256
 #: Longer texts are split in pieces, only where a letter or digit meets a space or line feed.
@@ -87,7 +87,7 @@ class Vocabulary:
         self.content = {i: bytes(byte_of[char] for char in token) for token, i in ids.items()}
         self.content |= {i: token.encode() for token, i in self.marks.items()}
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def words(self, text: str) -> Iterator[str]:
         for i, part in enumerate(self.mark.split(text) if self.mark else [text]):
@@ -112,10 +112,10 @@ class Vocabulary:
         for words in batched(chain.from_iterable(map(self.words, texts)), TOGETHER):
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            self.known |= {END: [-1]} | {mark: [i] for mark, i in self.marks.items()}
+            self.known |= {word: np.int32(i).tobytes() for word, i in {END: -1, **self.marks}.items()}
             self.learn(set(words) - self.known.keys())
-            found.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32))
-        ids = np.concatenate(found) if found else np.zeros(0, np.int32)
+            found.append(b"".join(map(self.known.__getitem__, words)))
+        ids = np.frombuffer(b"".join(found), np.int32)
         ends = np.flatnonzero(ids < 0)
         return ids[ids >= 0], np.append(0, ends - np.arange(len(ends)))
 
@@ -125,13 +125,15 @@ class Vocabulary:
         for word in words:
             encoded = word.encode()
             if len(encoded) >= LONG:
-                self.known[word] = self.merged_alone(encoded)
+                self.known[word] = np.array(self.merged_alone(encoded), np.int32).tobytes()
                 continue
             alike[max(len(encoded) - 2, 0).bit_length()].append((word, encoded))
         for height, group in alike.items():
             ids = self.merged([encoded for _, encoded in group], 1 << height)
-            for (word, _), row in zip(group, ids.tolist(), strict=True):
-                self.known[word] = [x for x in row if x >= 0]
+            left = ids >= 0
+            content = ids[left].astype(np.int32).tobytes()
+            ends = (4 * np.cumsum(left.sum(axis=1))).tolist()
+            self.known.update(zip((word for word, _ in group), map(content.__getitem__, map(slice, [0, *ends], ends))))
 
     def merged(self, words: list[bytes], width: int) -> np.ndarray:
         """A row for each word of at most ``width`` + 1 bytes: the tokens left when no pair can merge, else -1."""
