@@ -14,18 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.plans.update import stream_into_bronze
 from orderflow.session import new_work_dir
 from orderflow.sources import tables
-from orderflow.sources.tables import BRONZE_SCHEMA, EVERY_FILE
+from orderflow.sources.tables import BRONZE_SCHEMA
 from orderflow.streaming import gold as gold_stream
-from orderflow.streaming import history, upsert, validate
+from orderflow.streaming import append, history, upsert, validate
 
 
 def _validated(spark: SparkSession, base: str, out: str, max_files_per_trigger: int | None = None) -> None:
     stream_into_bronze(spark, base, out)
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).options(**EVERY_FILE)
-    if max_files_per_trigger:
-        bronze = bronze.option("maxFilesPerTrigger", str(max_files_per_trigger))
     validate.run_validation(
-        bronze.parquet(os.path.join(out, "bronze_orders")), tables.landing_files(spark, base),
+        append.follow(spark, os.path.join(out, "bronze_orders"), BRONZE_SCHEMA, max_files_per_trigger), tables.landing_files(spark, base),
         os.path.join(out, "silver_orders"), os.path.join(out, "quarantine_orders"),
         os.path.join(out, "_rule_counts"), os.path.join(out, "_checkpoints", "validate"))
 
@@ -58,10 +55,8 @@ def order_upsert_stream(spark: SparkSession, base: str, out: str | None = None,
     """Keyed upsert of the silver stream by order id, sequenced by event time; returns the current table."""
     out = out or new_work_dir(spark, "upsert")
     _validated(spark, base, out)
-    reader = spark.readStream.schema(validate.SILVER_SCHEMA).options(**EVERY_FILE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    upsert.run_upsert(reader.parquet(os.path.join(out, "silver_orders")), os.path.join(out, "orders_current"),
+    silver = append.follow(spark, os.path.join(out, "silver_orders"), validate.SILVER_SCHEMA, max_files_per_trigger)
+    upsert.run_upsert(silver, os.path.join(out, "orders_current"),
                       os.path.join(out, "_checkpoints", "upsert"))
     return upsert.read_current(spark, os.path.join(out, "orders_current"), validate.SILVER_SCHEMA)
 

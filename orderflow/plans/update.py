@@ -23,8 +23,8 @@ from orderflow.operators import changes, gold, windows
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sinks.tables import materialize
 from orderflow.sources import tables
-from orderflow.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA, EVERY_FILE
-from orderflow.streaming import ingest, validate
+from orderflow.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA
+from orderflow.streaming import append, validate
 
 STREAMED = ["bronze_orders", "quarantine_orders", "silver_orders", "cdc_audit_log"]
 REFRESHED = [
@@ -44,20 +44,13 @@ AUDIT_SCHEMA = (
 def stream_into_bronze(spark: SparkSession, base: str, out: str) -> None:
     """Append the stored raw orders to the bronze table as a stream."""
     rows = tables.table_stream(spark, base, "order_rows", BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
-    q = (rows.writeStream.foreachBatch(lambda df, i: ingest.write_batch(df, os.path.join(out, "bronze_orders"), i))
-         .option("checkpointLocation", os.path.join(out, "_checkpoints", "bronze"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    append.run(append.to_table(rows, os.path.join(out, "bronze_orders")), os.path.join(out, "_checkpoints", "bronze"))
 
 
 def _stream_audit(spark: SparkSession, out: str) -> None:
-    silver = spark.readStream.schema(validate.SILVER_SCHEMA).options(**EVERY_FILE).parquet(
-        os.path.join(out, "silver_orders"))
-    q = (silver.writeStream.foreachBatch(
-        lambda df, i: ingest.write_batch(changes.cdc_audit_log(df), os.path.join(out, "cdc_audit_log"), i))
-         .option("checkpointLocation", os.path.join(out, "_checkpoints", "audit"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    silver = append.follow(spark, os.path.join(out, "silver_orders"), validate.SILVER_SCHEMA)
+    audit = append.to_table(changes.cdc_audit_log(silver), os.path.join(out, "cdc_audit_log"))
+    append.run(audit, os.path.join(out, "_checkpoints", "audit"))
 
 
 def read_table(spark: SparkSession, out: str, name: str) -> DataFrame:
@@ -68,15 +61,14 @@ def read_table(spark: SparkSession, out: str, name: str) -> DataFrame:
         "quarantine_orders": validate.QUARANTINE_SCHEMA, "cdc_audit_log": AUDIT_SCHEMA,
     }
     if name in schemas:
-        return ingest.read_batches(spark, path, schemas[name])
+        return append.read(spark, path, schemas[name])
     return spark.read.parquet(path)
 
 
 def update_from_bronze(spark: SparkSession, out: str, landing: DataFrame | None, now=DEFAULT_NOW) -> DataFrame:
     """Everything downstream of the bronze table under ``out``; returns (table_name, row_count)."""
     use_utc(spark)
-    bronze_stream = spark.readStream.schema(BRONZE_SCHEMA).options(**EVERY_FILE).parquet(
-        os.path.join(out, "bronze_orders"))
+    bronze_stream = append.follow(spark, os.path.join(out, "bronze_orders"), BRONZE_SCHEMA)
     paths = {n: os.path.join(out, n) for n in TABLES}
     validate.run_validation(bronze_stream, landing, paths["silver_orders"], paths["quarantine_orders"],
                             os.path.join(out, "_rule_counts"), os.path.join(out, "_checkpoints", "validate"))

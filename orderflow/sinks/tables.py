@@ -66,12 +66,6 @@ def read_current(spark: SparkSession, table_root: str, schema: StructType) -> Da
     return read_stored(spark, version_path(table_root, published[-1]), schema)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to this folder was committed, on any file system that Spark reads."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def versions(spark: SparkSession, table_root: str) -> list[int]:
     """The table's published versions, oldest first, on any file system that Spark reads.
 

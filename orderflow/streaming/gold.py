@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import gold
 from orderflow.sinks import tables as sink
-from orderflow.sources.tables import EVERY_FILE
-from orderflow.streaming.validate import read_silver
+from orderflow.streaming import append
+from orderflow.streaming.validate import SILVER_SCHEMA, read_silver
 
 DAILY_SCHEMA = (
     "order_date date, user_id string, total_orders bigint, total_sales double, avg_order_value double, "
@@ -47,12 +47,7 @@ def refresh_products(spark: SparkSession, silver: DataFrame, touched_rows: DataF
 
 def run_gold_stream(spark: SparkSession, silver_dir: str, daily_dir: str, product_dir: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, continuous: str | None = None):
-    from orderflow.streaming.validate import SILVER_SCHEMA
-
-    reader = spark.readStream.schema(SILVER_SCHEMA).options(**EVERY_FILE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    changes = reader.parquet(silver_dir)
+    changes = append.follow(spark, silver_dir, SILVER_SCHEMA, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         silver = read_silver(spark, silver_dir)
@@ -63,12 +58,8 @@ def run_gold_stream(spark: SparkSession, silver_dir: str, daily_dir: str, produc
         finally:
             touched.unpersist()
 
-    writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if continuous:
-        return writer.trigger(processingTime=continuous).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    writer = changes.writeStream.foreachBatch(each_batch)
+    return append.run(writer, checkpoint, continuous)
 
 
 def read_daily(spark: SparkSession, daily_dir: str) -> DataFrame:

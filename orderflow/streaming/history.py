@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.changes import history_drop_stale
 from orderflow.session import use_utc
-from orderflow.sources.tables import EVERY_FILE
+from orderflow.streaming import append
 from orderflow.streaming.validate import SILVER_SCHEMA, read_silver
 
 HISTORY_SCHEMA = SILVER_SCHEMA + ", __START_AT timestamp, __END_AT timestamp, __IS_CURRENT boolean"
@@ -26,10 +26,7 @@ HISTORY_SCHEMA = SILVER_SCHEMA + ", __START_AT timestamp, __END_AT timestamp, __
 def run_history(spark: SparkSession, silver_dir: str, target: str, checkpoint: str, key: str = "order_id",
                 max_files_per_trigger: int | None = None, continuous: str | None = None):
     use_utc(spark)
-    reader = spark.readStream.schema(SILVER_SCHEMA).options(**EVERY_FILE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    changes = reader.parquet(silver_dir)
+    changes = append.follow(spark, silver_dir, SILVER_SCHEMA, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
@@ -37,12 +34,8 @@ def run_history(spark: SparkSession, silver_dir: str, target: str, checkpoint: s
         (history_drop_stale(rows, key).withColumn("_batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}")))
 
-    writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if continuous:
-        return writer.trigger(processingTime=continuous).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    writer = changes.writeStream.foreachBatch(each_batch)
+    return append.run(writer, checkpoint, continuous)
 
 
 def read_history(spark: SparkSession, target: str, key: str = "order_id") -> DataFrame:

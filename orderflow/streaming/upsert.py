@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.changes import ARRIVAL_COLUMNS, TIE_COLUMNS
 from orderflow.session import use_utc
+from orderflow.streaming import append
 
 # Stands in for a missing arrival clock, so such a row counts as arriving last.
 LATEST_TEXT = "9999-12-31 23:59:59"
@@ -52,12 +53,8 @@ def run_upsert(changes: DataFrame, target: str, checkpoint: str, key: str = "ord
             os.path.join(target, f"batch_id={batch_id}"))
 
     writer = (best_per_key(changes, key, sequence).writeStream.outputMode("update")
-              .foreachBatch(each_batch).option("checkpointLocation", checkpoint))
-    if continuous:
-        return writer.trigger(processingTime=continuous).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+              .foreachBatch(each_batch))
+    return append.run(writer, checkpoint, continuous)
 
 
 def read_current(spark: SparkSession, target: str, schema: str, key: str = "order_id") -> DataFrame:

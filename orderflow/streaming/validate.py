@@ -1,8 +1,9 @@
-"""Validation stream: bronze into silver and quarantine, with per-rule violation counts.
+"""Validation streams: bronze into silver and quarantine, with per-rule violation counts.
 
-One stream serves both outputs.  Each micro-batch is validated once; its
-silver rows, quarantined rows and rule counts go to that batch's own folders
-(``batch_id=N``), so a retried batch rewrites them instead of adding rows.
+Each output is a stream of its own with its own checkpoint, and the three run side
+by side.  Silver and quarantine are tables that later streams follow
+(``orderflow.streaming.append``).  Rule counts are only ever added up: a micro-batch
+owns the folder ``batch_id=N`` of the counts, and a retry replaces it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import quality
 from orderflow.session import use_utc
-from orderflow.streaming.ingest import read_batches, write_batch
+from orderflow.streaming import append
 
 SILVER_SCHEMA = (
     "order_id string, user_id string, product_id string, amount double, status string, "
@@ -35,44 +36,41 @@ def run_validation(bronze_stream: DataFrame, landing: DataFrame | None, silver_d
 
     ``landing`` supplies the per-file validation clock (``processed_time``);
     without it rows are stamped with the wall clock.  Runs what is available
-    and stops, unless ``continuous`` gives a trigger interval.
+    and stops, unless ``continuous`` gives a trigger interval; it then takes no
+    ``landing``, which is read once, when the streams start.
     """
+    if continuous and landing is not None:
+        raise ValueError("continuous streams stamp rows with the wall clock, not from a landing log")
     spark = bronze_stream.sparkSession
     use_utc(spark)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(quality.silver_orders(batch, landing), silver_dir, batch_id)
-            write_batch(quality.quarantine_orders(batch, landing), quarantine_dir, batch_id)
-            counts = quality.rule_violation_counts(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-            write_batch(counts, rule_counts_dir, batch_id)
-        finally:
-            batch.unpersist()
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = quality.rule_violation_counts(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        counts.write.mode("overwrite").parquet(os.path.join(rule_counts_dir, f"batch_id={batch_id}"))
 
-    writer = bronze_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if continuous:
-        return writer.trigger(processingTime=continuous).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    writers = {
+        "silver": append.to_table(quality.silver_orders(bronze_stream, landing), silver_dir),
+        "quarantine": append.to_table(quality.quarantine_orders(bronze_stream, landing), quarantine_dir),
+        "rules": bronze_stream.writeStream.foreachBatch(count),
+    }
+    queries = [append.start(writer, os.path.join(checkpoint, name), continuous) for name, writer in writers.items()]
+    if not continuous:
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return read_batches(spark, silver_dir, SILVER_SCHEMA)
+    return append.read(spark, silver_dir, SILVER_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return read_batches(spark, quarantine_dir, QUARANTINE_SCHEMA)
+    return append.read(spark, quarantine_dir, QUARANTINE_SCHEMA)
 
 
 def rule_count_totals(spark: SparkSession, rule_counts_dir: str) -> DataFrame:
     """Per-rule totals over all micro-batches."""
-    per_batch = read_batches(spark, rule_counts_dir, RULE_COUNT_SCHEMA)
+    per_batch = append.read(spark, rule_counts_dir, RULE_COUNT_SCHEMA)
     return per_batch.groupBy("rule_name").agg(
         F.sum("violations").alias("violations"), F.sum("rows_checked").alias("rows_checked"))
 
-
-def layout(root: str) -> dict[str, str]:
-    names = ["silver_orders", "quarantine_orders", "_rule_counts", "_checkpoints/validate"]
-    return {n: os.path.join(root, n) for n in names}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderflow.plans import batch, batch_sql, storage
 from orderflow.sinks import tables as sink
 from orderflow.sources import tables as source
-from orderflow.streaming import ingest
+from orderflow.streaming import append
 from tests.compare import assert_same_bag
 
 
@@ -81,12 +81,30 @@ def test_streams_take_files_of_any_age(spark, tmp_path):
     assert spark.table("any_age").count() == 6
 
 
-def test_a_retried_batch_keeps_its_files(spark, tmp_path):
-    folder = tmp_path / "rows" / "batch_id=0"
-    ingest.write_batch(spark.range(3), str(tmp_path / "rows"), 0)
-    files = sorted(os.listdir(folder))
-    ingest.write_batch(spark.range(3), str(tmp_path / "rows"), 0)
-    assert sorted(os.listdir(folder)) == files
-    (folder / "_SUCCESS").unlink()
-    ingest.write_batch(spark.range(3), str(tmp_path / "rows"), 0)
-    assert spark.read.parquet(str(folder)).count() == 3
+def test_readers_get_interrupted_batches_once(spark, tmp_path):
+    source_dir, first, second = (str(tmp_path / name) for name in ("source", "first", "second"))
+
+    def run_all() -> tuple[int, int]:
+        for start, end in ((source_dir, first), (first, second)):
+            append.run(append.to_table(append.follow(spark, start, "id long"), end), f"{end}-checkpoint")
+        return tuple(append.read(spark, table, "id long").count() for table in (first, second))
+
+    spark.range(10).write.parquet(source_dir)
+    assert run_all() == (10, 10)
+    # Stopped after the files were committed, but before the checkpoint knew: the batch runs again.
+    for marker in (f"{first}-checkpoint/commits/0", f"{first}-checkpoint/commits/.0.crc"):
+        os.remove(marker)
+    assert run_all() == (10, 10)
+    # Stopped while files were being written: they are in the folder, but no batch has committed them.
+    spark.range(100, 105).write.mode("append").parquet(source_dir)
+    spark.range(100, 103).coalesce(1).write.parquet(str(tmp_path / "partial"))
+    part = next((tmp_path / "partial").glob("*.parquet"))
+    os.rename(part, f"{first}/{part.name}")
+    assert run_all() == (15, 15)
+
+
+def test_a_table_without_rows_can_be_read(spark, tmp_path):
+    spark.createDataFrame([], "id long").write.parquet(str(tmp_path / "source"))
+    table = str(tmp_path / "table")
+    append.run(append.to_table(append.follow(spark, str(tmp_path / "source"), "id long"), table), f"{table}-checkpoint")
+    assert append.read(spark, table, "id long").collect() == []
