@@ -79,12 +79,6 @@ def order_upsert_scd1(spark: SparkSession, base: str) -> DataFrame:
     return _flow(spark, base).upserted
 
 
-def order_upsert_with_deletes(spark: SparkSession, base: str, delete_operation: str = "DELETE") -> DataFrame:
-    """Current orders after applying upserts and delete events (rows whose operation is ``DELETE``)."""
-    silver = _flow(spark, base).silver
-    return changes.upsert_with_deletes(silver, F.col("operation_type") == F.lit(delete_operation))
-
-
 def order_history_scd2(spark: SparkSession, base: str) -> DataFrame:
     return changes.history_drop_stale(_flow(spark, base).silver)
 

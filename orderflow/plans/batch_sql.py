@@ -583,9 +583,36 @@ BY_QUERY.update({
     "silver_to_gold_stream": DAILY_USER_SALES,
 })
 
-ORDER_UPSERT_WITH_DELETES = _with(*_S, UPSERTED) + "SELECT * FROM upserted WHERE operation_type IS DISTINCT FROM 'DELETE'"
+# Orders after the log of changes: the latest change of each counts, the first of equal times.
+CORRECTED = """corrected AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, arrival) AS rn FROM (
+      SELECT order_id, user_id, product_id, amount, status, order_timestamp, order_timestamp AS changed_at,
+             -1 AS arrival, 'INSERT' AS operation_type FROM upserted
+      UNION ALL
+      SELECT order_id, user_id, product_id, amount, status, order_timestamp, changed_at, change_id, operation_type
+      FROM order_changes
+      WHERE order_id IS NOT NULL AND (operation_type = 'DELETE' OR (user_id IS NOT NULL AND amount > 0))))
+  WHERE rn = 1 AND operation_type <> 'DELETE')"""
+
+ORDER_UPSERT_WITH_DELETES = _with(*_S, UPSERTED, CORRECTED) + (
+    "SELECT order_id, user_id, product_id, amount, status, order_timestamp, changed_at FROM corrected")
 BY_QUERY["order_upsert_with_deletes"] = ORDER_UPSERT_WITH_DELETES
 
+ORDER_CHANGES_TO_GOLD = _with(*_S, UPSERTED, CORRECTED) + f"""
+SELECT CAST(order_timestamp AS DATE) AS order_date, user_id, count(*) AS total_orders,
+       {_money('amount')} AS total_sales, {_money('amount')} / count(*) AS avg_order_value,
+       min(amount) AS min_order_value, max(amount) AS max_order_value,
+       count(DISTINCT product_id) AS unique_products,
+       coalesce(list(status ORDER BY status) FILTER (WHERE status IS NOT NULL), []) AS order_statuses
+FROM corrected GROUP BY ALL"""
+BY_QUERY["order_changes_to_gold"] = ORDER_CHANGES_TO_GOLD
+
+CORRECTED_PRODUCTS = _with(*_S, UPSERTED, CORRECTED) + f"""
+SELECT product_id, count(*) AS total_orders, {_money('amount')} AS total_revenue,
+       {_money('amount')} / count(*) AS avg_price, count(DISTINCT user_id) AS unique_customers
+FROM corrected GROUP BY product_id"""
+
 SLA_ALERTS = _with(*_S, DEDUPED, HOURLY) + f"""
 , t AS (SELECT count(*) AS b,
    count(*) FILTER (WHERE user_id IS NOT NULL AND amount > 0 AND order_id IS NOT NULL) AS s,

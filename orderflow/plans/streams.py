@@ -11,12 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.operators.changes import upsert_latest
+from orderflow.plans.flow import OrderFlow
 from orderflow.plans.update import stream_into_bronze
 from orderflow.session import new_work_dir
 from orderflow.sources import tables
 from orderflow.sources.tables import BRONZE_SCHEMA
 from orderflow.streaming import gold as gold_stream
-from orderflow.streaming import append, history, upsert, validate
+from orderflow.streaming import append, corrections, history, upsert, validate
 
 
 def _validated(spark: SparkSession, base: str, out: str, max_files_per_trigger: int | None = None) -> None:
@@ -69,3 +71,28 @@ def order_history_stream(spark: SparkSession, base: str, out: str | None = None,
     history.run_history(spark, os.path.join(out, "silver_orders"), os.path.join(out, "order_history"),
                         os.path.join(out, "_checkpoints", "history"), max_files_per_trigger=max_files_per_trigger)
     return history.read_history(spark, os.path.join(out, "order_history"))
+
+
+def _corrected(spark: SparkSession, base: str, out: str, max_files_per_trigger: int | None) -> None:
+    changes = tables.table_stream(spark, base, "order_changes", corrections.CHANGES_SCHEMA, max_files_per_trigger)
+    orders = upsert_latest(OrderFlow(spark, base).silver)
+    corrections.run_corrections(spark, orders, changes, out, os.path.join(out, "_checkpoints", "corrections"))
+
+
+def order_changes_to_gold(spark: SparkSession, base: str, out: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the log of inserts, updates and deletes to the current orders and to the gold sales tables.
+
+    Returns daily user sales; the current orders and the product table are stored beside it.
+    """
+    out = out or new_work_dir(spark, "corrections")
+    _corrected(spark, base, out, max_files_per_trigger)
+    return corrections.read_daily(spark, out)
+
+
+def order_upsert_with_deletes(spark: SparkSession, base: str, out: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current orders after the log of inserts, updates and deletes."""
+    out = out or new_work_dir(spark, "corrections")
+    _corrected(spark, base, out, max_files_per_trigger)
+    return corrections.read_orders(spark, out)

@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["order_rows", "landing_files", "order_json"]
+TABLES = ["order_rows", "landing_files", "order_json", "order_changes"]
 
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
