@@ -4,21 +4,21 @@ Texts are lower-cased and cut into runs of five words.  A run that occurs again
 is labelled with its occurrence.  For each of ``SAMPLES`` hash functions, the least
 few runs are put back in text order and hashed together; unlike plain MinHash this
 sees where words stand, as edit distance does.  Texts that share such a hash are
-candidates.  Eight runs are picked, so that texts with no more than a passage in
-common seldom meet, while 56 tries find all but about one in 3,000 pairs at a
-similarity of 0.8.  Short texts have too few runs for that and pick four.
+candidates.
 
-Two texts are near-duplicates if their runs can be aligned so that matched runs
-are at least ``least`` of all runs.  The alignment looks only as far off the
-diagonal as texts that similar can drift.  Classes are the connected components.
+Two texts are near-duplicates if their words can be aligned so that matched words
+are at least ``least`` of all words.  One edited word spoils five runs, so at a similarity of
+0.8 as few as two fifths of the runs may be equal.  With three runs picked and 40 tries, nine in ten of such pairs
+meet, and almost all at 0.85 or more.  Short texts pick two.  The alignment looks only as far off
+the diagonal as texts that similar can drift, and compares hashes of words that are
+stored once, not texts.  Classes are the connected components.
 
-Large groups of candidates are not compared pair by pair.  Equal texts count
+Large groups of candidates are not compared pair by pair.  Texts of equal words count
 once.  Then every group's most central member, the one that shares most hashes with
 other texts, is compared with the others, as edited copies are closer to their
 original than to each other.  Groups that this joins into one class are done.  This
-repeats on what is left, leaving out pairs of the same class, until the
-pairs between different classes are about as few as the hashes; then all of these
-are compared.
+repeats on what is left, leaving out pairs of the same class, as long as it at least halves the
+pairs between different classes; then all of these are compared.
 
 Edge cases: texts without words (null, empty, white space) are one class, since
 they are equal; a shorter text than five words is one run; a null doc_id joins a
@@ -42,10 +42,10 @@ from orderflow.llm.tables import stored
 from orderflow.llm.textbytes import byte_arrays
 from orderflow.llm.words import mixed, shingles, word_hashes
 
-SAMPLES = 56
+SAMPLES = 40
 #: Runs picked, for texts of at least so many runs and of less than so many.  The ranges
 #: overlap: two texts at a similarity of 0.8 or more are always both in one of them.
-PICKED = ((4, 0, 40), (8, 32, None))
+PICKED = ((2, 0, 32), (3, 16, None))
 #: Odd factors; the products of the runs' hashes with each are in another random order.
 SEEDS = np.random.default_rng(31_415).integers(1 << 63, size=SAMPLES, dtype=np.uint64) | np.uint64(1)
 
@@ -87,7 +87,7 @@ def _ordered_picks(runs: np.ndarray, count: int) -> np.ndarray:
 
 
 def aligned_share(first: np.ndarray, second: np.ndarray, least: float) -> float:
-    """Matched runs as a share of all, in the best alignment; may be 0 if it is under ``least``."""
+    """Matched words as a share of all, in the best alignment; may be 0 if it is under ``least``."""
     n, m = len(first), len(second)
     if not n or not m or min(n, m) < least * max(n, m):
         return float(n == m)
@@ -99,14 +99,14 @@ def aligned_share(first: np.ndarray, second: np.ndarray, least: float) -> float:
     a, b = first[head : n - tail].tolist(), second[head : m - tail].tolist()
     drift = int((n + m) * (1 - least) / (1 + least)) + 1
     where: dict[int, int] = {}
-    for i, run in enumerate(a):
-        where[run] = where.get(run, 0) | 1 << i
+    for i, word in enumerate(a):
+        where[word] = where.get(word, 0) | 1 << i
     # Longest common subsequence, one bit per place of `a`: a 0 marks where it grows.
     everywhere = (1 << len(a)) - 1
     near = (1 << 2 * drift + 1) - 1
     row = everywhere
-    for j, run in enumerate(b):
-        if hits := where.get(run):
+    for j, word in enumerate(b):
+        if hits := where.get(word):
             band = near << j - drift if j >= drift else near >> drift - j
             hits &= row & band
             row = (row + hits | row - hits) & everywhere
@@ -115,23 +115,28 @@ def aligned_share(first: np.ndarray, second: np.ndarray, least: float) -> float:
 
 
 def _sketch() -> Column:
-    @F.arrow_udf("array<long>")
+    """A text's sketch, and 32 bits for each of its words."""
+
+    @F.arrow_udf("struct<sketch:array<long>,words:binary>")
     def sketch(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            found = [order_minhash(shingles(word_hashes(x))) for x in byte_arrays(texts)]
-            yield pa.array(found, pa.list_(pa.int64()))
+            words = [word_hashes(x) for x in byte_arrays(texts)]
+            sketches = pa.array([order_minhash(shingles(x)) for x in words], pa.list_(pa.int64()))
+            yield pa.StructArray.from_arrays(
+                [sketches, pa.array([x.astype(np.uint32).tobytes() for x in words], pa.binary())], names=["sketch", "words"]
+            )
 
-    return sketch("text")
+    return sketch(F.lower(F.coalesce("text", F.lit(""))))
 
 
 def _share(least: float) -> Column:
     @F.arrow_udf("double")
     def share(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for first, second in parts:
-            runs = [map(lambda x: shingles(word_hashes(x)), byte_arrays(side)) for side in (first, second)]
-            yield pa.array([aligned_share(a, b, least) for a, b in zip(*runs, strict=True)], pa.float64())
+        for sides in parts:
+            pairs = zip(*([np.frombuffer(x.as_buffer(), np.uint32) for x in side] for side in sides), strict=True)
+            yield pa.array([aligned_share(a, b, least) for a, b in pairs], pa.float64())
 
-    return share("first_text", "second_text")
+    return share("first_words", "second_words")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -139,42 +144,30 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     ``docs`` has doc_id and text.  One row of each class is kept, of those that name it.
     """
-    return _judged(_numbered(docs.select("doc_id", "text")), least).drop("_row")
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, stored so that it stays the same."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-docs")
+    return _judged(docs.withColumn("_row", F.monotonically_increasing_id()), least).drop("_row")
 
 
 def _judged(docs: DataFrame, least: float) -> DataFrame:
     """What ``near_duplicates`` tells of each row, and its ``_row``."""
-    texts = docs.select("_row", "doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-    keyed = texts.withColumn("key", F.when(F.col("text").rlike(r"\S"), F.md5("text")).otherwise(""))
-    rows = stored(keyed.select("_row", "doc_id", "key", _sketch().alias("sketch")), "near-sketches")
+    sketched = docs.select("_row", "doc_id", _sketch().alias("made")).select("_row", "doc_id", "made.*")
+    rows = stored(sketched.withColumn("key", F.md5("words")), "near-sketches")
     best = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "_row"))
-    unlike = rows.groupBy("key").agg(
-        best.alias("best"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
-    )
+    unlike = rows.groupBy("key").agg(best.alias("best"), F.count("*").alias("copies"))
     unlike = stored(unlike.withColumn("node", F.col("best._row")), "near-texts")
-    members = unlike.select("node", F.explode("sketch").alias("bucket"))
+    of_node = rows.withColumnRenamed("_row", "node").join(unlike.select("node"), "node", "left_semi")
+    size = (F.octet_length("words") / 4).cast("int").alias("size")
+    members = of_node.select("node", size, F.explode("sketch").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1")
     members = stored(members.join(shared, "bucket"), "near-members")
     central = members.groupBy("node").agg(F.sum("count").alias("shares"))
     members = members.drop("count").join(central, "node").withColumn("root", F.col("node"))
     members = stored(members, "near-members")
-    wanted = members.select("node").distinct()
-    compared = keyed.select(F.col("_row").alias("node"), "text").join(wanted, "node", "left_semi")
-    compared = stored(compared, "near-compared")
-    classes = _classes(members, compared, SAMPLES * (unlike.count() + 10_000), least)
-    named = (
-        unlike.drop("sketch")
-        .join(classes, "node", "left")
-        .select("key", "copies", "best", F.coalesce("root", "node").alias("root"))
-    )
+    words = stored(of_node.select("node", "words").join(central.select("node"), "node", "left_semi"), "near-words")
+    classes = _classes(members, words, least)
+    named = unlike.join(classes, "node", "left").select("key", "copies", "best", F.coalesce("root", "node").alias("root"))
     about = named.groupBy("root").agg(F.sum("copies").alias("class_size"), F.min("best").alias("best"))
     of_key = stored(named.select("key", "root").join(about, "root").drop("root"), "near-classes")
-    return rows.join(of_key, "key").select(
+    return rows.select("_row", "doc_id", "key").join(of_key, "key").select(
         "_row",
         "doc_id",
         F.coalesce("best.doc_id", F.xxhash64("best.key")).alias("class_id"),
@@ -183,22 +176,24 @@ def _judged(docs: DataFrame, least: float) -> DataFrame:
     )
 
 
-def _classes(members: DataFrame, texts: DataFrame, enough: int, least: float) -> DataFrame:
-    """Node and root of all that are linked, from rows of (node, bucket, shares, root)."""
+def _classes(members: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """Node and root of all that are linked, from rows of (node, size, bucket, shares, root)."""
     links: list[DataFrame] = []
+    before = float("inf")
 
     def link(pairs: DataFrame) -> DataFrame:
-        sides = [texts.toDF(x, f"{name}_text") for x, name in (("a", "first"), ("b", "second"))]
+        sides = [words.toDF(x, f"{name}_words") for x, name in (("a", "first"), ("b", "second"))]
         both = pairs.distinct().join(sides[0], "a").join(sides[1], "b")
         links.append(stored(both.where(_share(least) >= least).select("a", "b"), "near-links"))
         return components(reduce(DataFrame.union, links))
 
     while True:
-        first = F.min(F.struct(-F.col("shares"), F.col("node").alias("a"), F.col("root").alias("its_root")))
+        first = F.min(F.struct(-F.col("shares"), F.col("node").alias("a"), F.col("root").alias("its_root"), F.col("size").alias("its_size")))
         central = stored(members.groupBy("bucket").agg(first.alias("first")).select("bucket", "first.*"), "near-first")
-        others = members.join(central.select("bucket", "a", "its_root"), "bucket").where("node <> a")
-        classes = link(others.where("root <> its_root").select("a", F.col("node").alias("b")))
-        others = others.drop("a", "its_root", "root").join(classes, "node", "left")
+        others = members.join(central.select("bucket", "a", "its_root", "its_size"), "bucket").where("node <> a")
+        fit = others.where((F.col("root") != F.col("its_root")) & _as_long("size", "its_size", least))
+        classes = link(fit.select("a", F.col("node").alias("b")))
+        others = others.drop("a", "its_root", "its_size", "root").join(classes, "node", "left")
         members = stored(others.withColumn("root", F.coalesce("root", "node")), "near-rest")
         kinds = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
         split = (
@@ -210,22 +205,29 @@ def _classes(members: DataFrame, texts: DataFrame, enough: int, least: float) ->
         if left == 0:
             return classes
         members = members.join(split.select("bucket"), "bucket", "left_semi")
-        if left <= enough:
-            return link(_between_classes(members))
+        if 2 * left > before:
+            return link(_between_classes(members, least))
+        before = left
         members = stored(members, "near-members")
 
 
-def _between_classes(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket whose nodes are of different classes, and no others."""
+def _as_long(first: str, second: str, least: float) -> Column:
+    """Whether texts of so many words can be near-duplicates."""
+    return F.least(first, second) >= least * F.greatest(first, second)
+
+
+def _between_classes(members: DataFrame, least: float) -> DataFrame:
+    """The pairs of a bucket whose nodes are of different classes, and no others, if they are about as long."""
     kinds = stored(members.select("bucket", "root").distinct(), "near-kinds")
     pairs = kinds.toDF("bucket", "root").join(kinds.toDF("bucket", "other"), "bucket").where("root < other")
-    return pairs.join(members.toDF(*["a" if c == "node" else c for c in members.columns]), ["bucket", "root"]).join(
-        members.select("bucket", F.col("root").alias("other"), F.col("node").alias("b")), ["bucket", "other"]
-    ).select("a", "b")
+    sides = [members.select("bucket", F.col("root").alias(x), F.col("node").alias(y), F.col("size").alias(f"{y}_size"))
+             for x, y in (("root", "a"), ("other", "b"))]
+    both = pairs.join(sides[0], ["bucket", "root"]).join(sides[1], ["bucket", "other"])
+    return both.where(_as_long("a_size", "b_size", least)).select("a", "b")
 
 
 def without_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stand for their class."""
-    numbered = _numbered(docs)
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near-docs")
     kept = _judged(numbered, least).where("kept").select("_row")
     return numbered.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -130,10 +130,10 @@ def test_near_duplicates_are_found_and_others_left_alone(spark):
     alike = [" ".join(edited(words(7, 300), 0.008, 100 + i)) for i in range(120)]
     docs = [*texts, *copies, *alike, *ODD]
     rows = {r.doc_id: r for r in near.near_duplicates(documents(spark, docs)).collect()}
-    runs = [near.shingles(near.word_hashes(np.frombuffer((t or "").lower().encode(), np.uint8))) for t in docs]
+    hashes = [near.word_hashes(np.frombuffer((t or "").lower().encode(), np.uint8)) for t in docs]
     for i in range(40):
         assert rows[i].class_id == i
-        if near.aligned_share(runs[i], runs[40 + i], 0.8) >= 0.8:
+        if near.aligned_share(hashes[i], hashes[40 + i], 0.8) >= 0.8:
             assert rows[40 + i].class_id == i
     assert sum(rows[80 + i].class_id == 7 for i in range(120)) >= 118
     odd = [rows[200 + i].class_id for i in range(len(ODD))]
@@ -141,6 +141,20 @@ def test_near_duplicates_are_found_and_others_left_alone(spark):
     assert sum(r.kept for r in rows.values()) == len({r.class_id for r in rows.values()})
 
 
+def test_nine_in_ten_of_all_similar_pairs_are_linked(spark):
+    own = random.Random(9)
+    texts = []
+    for i in range(60):
+        original = words(5_000 + i, own.choice([12, 25, 60, 300, 900]))
+        texts += [" ".join(edited(original, share, own.randrange(10**6))) for share in (0, 0.04, 0.08, 0.11)]
+    hashes = [near.word_hashes(np.frombuffer(t.encode(), np.uint8)) for t in texts]
+    every = [(i, j) for j in range(len(texts)) for i in range(j)]
+    similar = [(i, j) for i, j in every if near.aligned_share(hashes[i], hashes[j], 0.8) >= 0.8]
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(documents(spark, texts)).collect()}
+    assert sum(found[i] == found[j] for i, j in similar) >= 0.9 * len(similar)
+    assert all(found[i] // 4 == i // 4 for i in found)
+
+
 def test_one_row_of_each_class_stays_whatever_its_doc_id(spark):
     first, second, third, fourth, fifth = (" ".join(words(3000 + i, 200)) for i in range(5))
     rows = [(None, first), (4, first + " end"), (3, first), (None, second), (None, second + " end"), (5, third), (5, third)]
