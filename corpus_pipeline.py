@@ -22,8 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.learn(docs)
     if not model.languages:
         return docs.where(language.has_letter("text"))
-    found = language.with_language(docs, model).where("not ambiguous")
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = docs.withColumn("_found", language.language_of("text", model)).where("not _found.ambiguous")
+    return found.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
