@@ -146,9 +146,9 @@ def language_of(text: str, model: LanguageModel, ambiguous_below: float = 0.02)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred, score and ambiguous."""
+    """``docs`` with lang_pred, score and ambiguous, in place of columns of these names."""
     return (
-        docs.withColumn("_found", language_of("text", model))
+        docs.drop("lang_pred", "score", "ambiguous").withColumn("_found", language_of("text", model))
         .select("*", "_found.lang_pred", "_found.score", "_found.ambiguous")
         .drop("_found")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?((?:https?:)?//[^\"'\s>]+)"
+LINK = r"(?i)<a\s[^<>]*?href\s*=\s*[\"']?((?:https?:)?//[^\"'\s>]+)"
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.tables import running_total, stored
 
+#: Bundles of small groups for each shard.
+BUNDLES = 128
 ROW_BYTES = 16
 
 
@@ -66,8 +68,12 @@ def difference(sizes: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, bundles: int = 5_120, seed: int = 11) -> DataFrame:
-    """Per row of ``docs``: doc_id, size, text_crc32, shard and its slot there, from 0 without gaps."""
+def balanced_shards(docs: DataFrame, shards: int = 40, bundles: int | None = None, seed: int = 11) -> DataFrame:
+    """Per row of ``docs``: doc_id, size, text_crc32, shard and its slot there, from 0 without gaps.
+
+    Small groups are bundled; there are ``BUNDLES`` bundles for each shard unless ``bundles`` says how many.
+    """
+    bundles = bundles or BUNDLES * shards
     text = F.coalesce("text", F.lit(""))
     rows = stored(
         docs.select(
@@ -103,7 +109,7 @@ def shard_of_bins(rows: DataFrame, shards: int, bundles: int) -> tuple[DataFrame
         yield pd.DataFrame({"_bin": bins["_bin"], "shard": difference(bins["size"].to_numpy("int64"), shards)})
 
     summed = bins.groupBy("_bin").agg(F.sum("size").alias("size"))
-    return heavy, stored(summed.coalesce(1).mapInPandas(assign, "_bin string, shard int"), "shard-bins")
+    return heavy, stored(summed.repartition(1).mapInPandas(assign, "_bin string, shard int"), "shard-bins")
 
 
 def _bundle(bundles: int):
@@ -121,8 +127,9 @@ def with_shard(rows: DataFrame, heavy: DataFrame, bins: DataFrame, bundles: int)
     )
 
 
-def sharded_documents(docs: DataFrame, shards: int = 40, bundles: int = 5_120) -> DataFrame:
+def sharded_documents(docs: DataFrame, shards: int = 40, bundles: int | None = None) -> DataFrame:
     """``docs`` with its ``shard``; texts stay where they are."""
+    bundles = bundles or BUNDLES * shards
     text = F.coalesce("text", F.lit(""))
     keyed = docs.drop("shard").withColumn("_group", F.md5(text))
     sizes = keyed.select("_group", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"))

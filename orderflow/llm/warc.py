@@ -27,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<head\b.*?</head\s*>", re.S | re.I)
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<head\b(?:(?!<head\b).)*?</head\s*>", re.S | re.I)
 BREAKS = re.compile(r"<(?:/?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|pre|blockquote))\b[^>]*>", re.I)
 TAGS = re.compile(r"<[a-z/!?][^>]*>", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINKS = re.compile(r"<a\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+TITLE = re.compile(r"<title\b[^<>]*>((?:(?!<title\b).)*?)</title", re.S | re.I)
+LANGUAGE = re.compile(r"<html\b[^<>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
+LINKS = re.compile(r"<a\b[^<>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 #: Headers that derivatives take over from their source.
@@ -108,7 +108,9 @@ def decoded(payload: bytes, fields: list[tuple[str, str]]) -> bytes:
 
 def visible_text(page: str) -> str:
     """What a reader sees, a line for each block."""
-    text = html.unescape(TAGS.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
+    # No tag starts after the last one's end; looking for one there would take long in broken pages.
+    tagged, end, rest = HIDDEN.sub(" ", page).rpartition(">")
+    text = html.unescape(TAGS.sub("", BREAKS.sub("\n", tagged + end)) + rest)
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -357,3 +358,29 @@ def test_empty_tables_and_extra_columns(spark):
     assert exact.exact_duplicates(wide).count() == near.near_duplicates(wide).count() == len(ODD)
     assert mixing.mix(wide).count() == repeats.without_repeats(wide).count() == shards.balanced_shards(wide).count() == len(ODD)
     assert shards.sharded_documents(wide).count() == len(ODD) and mixing.mixed_documents(wide).columns == wide.columns
+
+
+def test_broken_pages_take_no_longer_than_others():
+    """Made-up pages of tags that never end."""
+    start = time.monotonic()
+    for tag in ("<a ", "<!--", "<p ", "<head ", "<title>", "<script>", "<html "):
+        page = tag * 30_000
+        warc.visible_text(page)
+        for pattern in (warc.TITLE, warc.LANGUAGE, warc.LINKS):
+            pattern.findall(page)
+    assert time.monotonic() - start < 5
+    assert warc.visible_text("<head><title>x</title></head><p>a<!-- b --> c</p>d < e<script>f") == "a c\nd < e"
+
+
+def test_more_shards_than_bundles_all_get_rows(spark):
+    docs = documents(spark, [f"text {i}" for i in range(900)])
+    assert shards.balanced_shards(docs, shards=300).select("shard").distinct().count() == 300
+
+
+def test_language_columns_of_the_input_are_kept_by_the_pipeline(spark):
+    docs = documents(spark, ["the cat sat on the mat and the dog", "der Hund und die Katze sind auf der Matte"])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == 0, "en").otherwise("de"))
+    docs = docs.withColumns({"score": F.lit("own"), "lang_pred": F.lit(1), "ambiguous": F.lit("no")})
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert [(x.score, x.lang_pred, x.ambiguous) for x in kept.collect()] == [("own", 1, "no")] * 2
