@@ -79,21 +79,18 @@ def expect_or_drop(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFr
 
 
 def expect_or_fail(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Pass rows through unchanged, failing the query on the first violating row.
+    """Pass rows through unchanged, or fail the query if any row violates a rule.
 
-    The check is a ``raise_error`` inside the filter, so it runs wherever the
-    rows are produced and the optimizer cannot prune it away.  The message
-    names the first violated rule of the row.
+    The rows are checked before the first is returned, so a query that reads only
+    some of them fails too, and none are written.  The message names the first
+    rule, in the order of ``rules``, that a row violates.
     """
     rules = list(rules or order_rules())
-    reason = F.lit(None).cast("string")
-    for name, pred in reversed(rules):
-        reason = F.when(~passes(pred), F.lit(name)).otherwise(reason)
-    guard = F.when(
-        reason.isNotNull(),
-        F.raise_error(F.concat(F.lit("expectation violated: "), reason)),
-    )
-    return df.filter(guard.isNull())
+    violated = df.agg(*(F.bool_or(~passes(pred)).alias(f"v{i}") for i, (_, pred) in enumerate(rules)))
+    error = F.lit(True)
+    for i, (name, _) in reversed(list(enumerate(rules))):
+        error = F.when(F.col(f"v{i}"), F.raise_error(F.lit(f"expectation violated: {name}"))).otherwise(error)
+    return df.filter(violated.select(error.alias("ok")).scalar())
 
 
 def rule_violation_counts(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -59,8 +59,9 @@ def test_strict_mode_names_the_rule(spark):
     clean = bronze(spark, [("o1", "u", 1.0, None)])
     assert quality.expect_or_fail(clean).count() == 1
     dirty = bronze(spark, [("o1", "u", 1.0, None), ("o2", "u", -1.0, None)])
-    with pytest.raises(Exception, match="valid_amount"):
-        quality.expect_or_fail(dirty).collect()
+    for read in (dirty, dirty.coalesce(1)):
+        with pytest.raises(Exception, match="expectation violated: valid_amount"):
+            quality.expect_or_fail(read).limit(1).collect()
 
 
 def test_lateness_boundaries(spark):
