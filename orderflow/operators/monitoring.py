@@ -53,13 +53,14 @@ def latency_pairs(silver: DataFrame, bronze: DataFrame, now=None, lookback="10 m
     order read from the same file share their clocks, so both sides are first
     counted per (order id, clock); the join then meets one row per distinct
     clock instead of every copy, and a heavily resent order cannot multiply
-    into all pairs of its copies.  The lookback filter applies to silver
-    before the join; a latency may be negative.
+    into all pairs of its copies.  The lookback filter applies to silver, and
+    bronze is cut down to the orders it leaves before it is counted, so a few
+    minutes of silver don't shuffle all of bronze.  A latency may be negative.
     """
     since = instant_minus(as_instant(now), lookback)
     s = (silver.filter(F.col("processed_time") >= since)
          .groupBy("order_id", "processed_time").agg(F.count(F.lit(1)).alias("_ns")))
-    b = (bronze.filter(F.col("order_id").isNotNull())
+    b = (bronze.join(s.select("order_id"), "order_id", "left_semi")
          .groupBy("order_id", "ingestion_time").agg(F.count(F.lit(1)).alias("_nb")))
     pairs = s.join(b, "order_id", "inner").select(
         whole_seconds_between(F.col("ingestion_time"), F.col("processed_time")).alias("latency_s"),

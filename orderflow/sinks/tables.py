@@ -17,24 +17,27 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table's content; with ``partition_by``, rows are first grouped by those
-    columns so each partition folder is written by one task instead of one file per task."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace the table's content."""
+    writer = _grouped(df, partition_by).write.mode("overwrite")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_grouped(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
+def _grouped(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that a small one is one file; Spark splits a large one over several tasks."""
+    return df.hint("rebalance", *(F.col(name) for name in partition_by)) if partition_by else df
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table back with its declared schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

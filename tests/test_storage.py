@@ -108,3 +108,17 @@ def test_a_table_without_rows_can_be_read(spark, tmp_path):
     table = str(tmp_path / "table")
     append.run(append.to_table(append.follow(spark, str(tmp_path / "source"), "id long"), table), f"{table}-checkpoint")
     assert append.read(spark, table, "id long").collect() == []
+
+
+def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id", "uuid() AS text", "if(id < 190000, 1, id % 3) AS day")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "500k")
+    try:
+        sink.materialize(rows, str(tmp_path / "t"), ["day"])
+    finally:
+        spark.conf.set(setting, before)
+    files = {day: len(list((tmp_path / "t" / f"day={day}").glob("*.parquet"))) for day in range(3)}
+    assert files[0] == files[2] == 1 < files[1]
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
