@@ -1,4 +1,4 @@
-"""Parsing of event-time text."""
+"""Parsing of event-time text, and column names taken from the data."""
 
 from __future__ import annotations
 
@@ -19,3 +19,8 @@ def parse_event_time(c: str | Column) -> Column:
     """
     text = F.col(c) if isinstance(c, str) else c
     return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
+
+
+def quoted(name: str) -> str:
+    """A column name as Spark reads it literally, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

@@ -65,6 +65,16 @@ def daily_user_sales(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_by_currency(silver: DataFrame) -> DataFrame:
+    """Per event date, currency and channel: orders and sales, so that currencies are never added up."""
+    return silver.groupBy(F.to_date("order_timestamp").alias("order_date"), "currency", "channel").agg(
+        F.count(F.lit(1)).alias("total_orders"), money_sum_exact("amount").alias("_s"),
+    ).select(
+        "order_date", "currency", "channel", "total_orders", F.col("_s").cast("double").alias("total_sales"),
+        _avg_from(F.col("_s"), F.col("total_orders")).alias("avg_order_value"),
+    )
+
+
 def product_performance(silver: DataFrame) -> DataFrame:
     """Per product: orders, revenue, mean price, distinct customers and last update."""
     return silver.groupBy("product_id").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.clock import as_instant
 from orderflow.functions.numeric import pct_half_up
-from orderflow.functions.parse import parse_event_time
+from orderflow.functions.parse import parse_event_time, quoted
 
 Rule = tuple[str, Column]
 
@@ -144,15 +144,16 @@ def with_file_clock(df: DataFrame, landing: DataFrame | None, out_col: str,
 
 
 def silver_orders(bronze: DataFrame, landing: DataFrame | None = None,
-                  rules: Sequence[Rule] | None = None) -> DataFrame:
+                  rules: Sequence[Rule] | None = None, added: Sequence[str] = ()) -> DataFrame:
     """Accepted orders: rows passing every rule, projected to the twelve silver columns.
 
     ``order_timestamp`` becomes a timestamp (NULL when it is not a valid time)
     and ``processed_time`` is the file's validation clock from ``landing``.
+    ``added`` names further bronze columns to keep.
     """
     accepted = expect_or_drop(bronze, rules).withColumn(
         "order_timestamp", parse_event_time("order_timestamp"))
-    return with_file_clock(accepted, landing, "processed_time").select(*SILVER_COLUMNS)
+    return with_file_clock(accepted, landing, "processed_time").select(*SILVER_COLUMNS, *map(quoted, added))
 
 
 def quarantine_reason(catch_all: bool = False) -> Column:

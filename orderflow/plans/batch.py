@@ -362,8 +362,3 @@ def bronze_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def malformed_line_audit(spark: SparkSession, base: str) -> DataFrame:
     return json_lines.malformed_lines(tables.order_json(spark, base))
-
-
-def schema_evolution_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """The bronze schema widened by the keys seen in the raw lines, one row per column."""
-    return json_lines.evolved_schema(tables.order_json(spark, base), tables.landing_files(spark, base))
