@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.clock import as_instant, instant_minus, whole_minutes_between, whole_seconds_between
-from orderflow.functions.numeric import pct_half_up
+from orderflow.functions.numeric import money_sum_exact, pct_half_up
+from orderflow.operators.gold import BOTTOM_TIER, TIERS_CODED
 
 
 def _count_since(df: DataFrame, ts_col: str, since: Column, label: str) -> DataFrame:
@@ -264,3 +265,50 @@ def quarantine_files(quarantine: DataFrame, day=None) -> DataFrame:
         lambda x: F.array_repeat(x["source_file"], x["n"].cast("int"))))
     return out.select("quarantine_reason", F.col("quarantine_count").cast("bigint").alias("quarantine_count"),
                       files.alias("source_files"))
+
+
+def dashboard_history(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame,
+                      first_day: str, last_day: str) -> DataFrame:
+    """The dashboard's figures at the end of every day from ``first_day`` to ``last_day``, one row each.
+
+    Rows of each layer and customers per value tier so far, the share of quarantined
+    rows, and the mean latency of the day's last hour.  Every row is counted once, on
+    the day it arrived, and every customer on the days on which the running total of
+    their accepted orders reached a tier; totals are then added up over the days, so
+    the cost doesn't grow with their number.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+
+    def arrived(rows: DataFrame, clock: str, figure: str) -> DataFrame:
+        return rows.groupBy(F.to_date(clock).alias("day")).agg(F.count(F.lit(1)).alias("n")).withColumn("figure", F.lit(figure))
+
+    spent = silver.where("processed_time is not null").groupBy("user_id", F.to_date("processed_time").alias("day")).agg(
+        money_sum_exact("amount").alias("spent"))
+    so_far = F.sum("spent").over(Window.partitionBy("user_id").orderBy("day"))
+    reached = [F.min(F.when(F.col("so_far") >= bound, F.col("day"))).alias(tier) for tier, bound in TIERS_CODED]
+    tiers = [tier for tier, _ in TIERS_CODED] + [BOTTOM_TIER]
+    crossings = spent.withColumn("so_far", so_far).groupBy("user_id").agg(*reached, F.min("day").alias(BOTTOM_TIER)).unpivot(
+        "user_id", tiers, "figure", "day").groupBy("day", "figure").agg(F.count(F.lit(1)).alias("n"))
+
+    layers = {"bronze_count": (bronze, "ingestion_time"), "silver_count": (silver, "processed_time"),
+              "quarantine_count": (quarantine, "quarantine_time")}
+    events = crossings
+    for figure, (rows, clock) in layers.items():
+        events = events.unionByName(arrived(rows, clock, figure))
+    per_day = events.where(F.col("day") <= last).groupBy(F.greatest("day", first).alias("snapshot_date")).pivot(
+        "figure", [*layers, *tiers]).agg(F.sum("n"))
+
+    seconds = whole_seconds_between(F.col("ingestion_time"), F.col("processed_time"))
+    latency = silver.where(F.hour("processed_time") == 23).groupBy(F.to_date("processed_time").alias("snapshot_date")).agg(
+        F.avg(seconds).alias("avg_latency_seconds"))
+
+    days = bronze.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("snapshot_date"))
+    until = Window.orderBy("snapshot_date")
+    totals = days.join(per_day, "snapshot_date", "left").join(latency, "snapshot_date", "left").withColumns(
+        {name: F.coalesce(F.sum(name).over(until), F.lit(0)) for name in [*layers, *tiers]})
+    # A customer who reached a tier has left the one below it.
+    in_tier = [(F.col(tier) - (F.col(above) if above else 0)).alias(f"{tier.lower()}_customers")
+               for above, tier in zip([None, *tiers], tiers)]
+    return totals.select(
+        "snapshot_date", *layers, pct_half_up(F.col("quarantine_count"), F.col("bronze_count")).alias("quarantine_pct"),
+        "avg_latency_seconds", *in_tier)

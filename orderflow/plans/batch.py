@@ -1,7 +1,8 @@
 """Batch queries over a folder of stored order tables.
 
 Every function takes ``(spark, base)`` — ``base`` being the folder that holds
-``order_rows``, ``landing_files`` and ``order_json`` as Parquet — plus keyword
+``order_rows``, ``landing_files`` and ``order_json`` as Parquet, or the tables that
+``orderflow.plans.update`` wrote, which are then read instead of derived — plus keyword
 parameters whose defaults are the pipeline's standard settings, and returns a
 DataFrame without running it.
 """
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 from orderflow.functions.clock import DEFAULT_NOW, as_instant
 from orderflow.functions.numeric import pct_half_up
 from orderflow.operators import alerts, changes, gold, monitoring, quality, reports, windows
-from orderflow.plans.flow import OrderFlow
+from orderflow.plans.flow import OrderFlow, open_flow
 from orderflow.sources import json_lines, tables
 
 
 def _flow(spark: SparkSession, base: str, now=DEFAULT_NOW) -> OrderFlow:
-    return OrderFlow(spark, base, now)
+    return open_flow(spark, base, now)
 
 
 # Validation -----------------------------------------------------------------
@@ -35,11 +36,11 @@ def quarantine_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validation_rule_counts(spark: SparkSession, base: str) -> DataFrame:
-    return quality.rule_violation_counts(tables.order_rows(spark, base))
+    return quality.rule_violation_counts(_flow(spark, base).bronze)
 
 
 def strict_validation(spark: SparkSession, base: str) -> DataFrame:
-    return quality.expect_or_fail(tables.order_rows(spark, base))
+    return quality.expect_or_fail(_flow(spark, base).bronze)
 
 
 def quarantine_replay(spark: SparkSession, base: str, reason: str = "INVALID_AMOUNT",
@@ -50,7 +51,7 @@ def quarantine_replay(spark: SparkSession, base: str, reason: str = "INVALID_AMO
 
 def daily_quality_scorecard(spark: SparkSession, base: str, rules=None) -> DataFrame:
     """Per ingestion day: raw, accepted and quarantined rows by reason, rows in neither, rejection rate."""
-    bronze = tables.order_rows(spark, base)
+    bronze = _flow(spark, base).bronze
     reason = quality.quarantine_reason()
     agg = bronze.groupBy(F.to_date("ingestion_time").alias("ingest_date")).agg(
         F.count(F.lit(1)).alias("bronze_rows"),
@@ -210,15 +211,15 @@ def row_latency(spark: SparkSession, base: str, now=DEFAULT_NOW, lookback="1 hou
 
 
 def rejection_rate(spark: SparkSession, base: str) -> DataFrame:
-    return monitoring.rejection_rate(tables.order_rows(spark, base))
+    return monitoring.rejection_rate(_flow(spark, base).bronze)
 
 
 def quarantine_rate(spark: SparkSession, base: str) -> DataFrame:
-    return monitoring.quarantine_rate(tables.order_rows(spark, base))
+    return monitoring.quarantine_rate(_flow(spark, base).bronze)
 
 
 def ingestion_rate(spark: SparkSession, base: str, now=DEFAULT_NOW, lookback="1 hour") -> DataFrame:
-    return monitoring.ingestion_rate(tables.order_rows(spark, base), now, lookback)
+    return monitoring.ingestion_rate(_flow(spark, base).bronze, now, lookback)
 
 
 def layer_freshness(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
@@ -258,7 +259,7 @@ def recent_hours(spark: SparkSession, base: str, n: int = 24) -> DataFrame:
 
 
 def last_ingested(spark: SparkSession, base: str) -> DataFrame:
-    return monitoring.last_ingested(tables.order_rows(spark, base))
+    return monitoring.last_ingested(_flow(spark, base).bronze)
 
 
 def quarantine_files(spark: SparkSession, base: str, day=None) -> DataFrame:
@@ -273,7 +274,7 @@ def sla_alerts(spark: SparkSession, base: str, now=DEFAULT_NOW) -> DataFrame:
 
 
 def ingestion_gaps(spark: SparkSession, base: str, now=DEFAULT_NOW, min_hours: int = 2) -> DataFrame:
-    return alerts.ingestion_gaps(tables.order_rows(spark, base), now, min_hours)
+    return alerts.ingestion_gaps(_flow(spark, base).bronze, now, min_hours)
 
 
 def quarantine_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -283,7 +284,7 @@ def quarantine_anomalies(spark: SparkSession, base: str) -> DataFrame:
 # Reports ----------------------------------------------------------------------
 
 def bronze_stats(spark: SparkSession, base: str) -> DataFrame:
-    return reports.bronze_stats(tables.order_rows(spark, base))
+    return reports.bronze_stats(_flow(spark, base).bronze)
 
 
 def quarantine_reason_share(spark: SparkSession, base: str) -> DataFrame:
@@ -355,7 +356,7 @@ def latest_orders(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def bronze_preview(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    return reports.bronze_preview(tables.order_rows(spark, base), n)
+    return reports.bronze_preview(_flow(spark, base).bronze, n)
 
 
 # Raw JSON lines ---------------------------------------------------------------

@@ -631,3 +631,22 @@ UNION ALL SELECT 'latency', lat, CASE WHEN lat IS NULL THEN 'NO_DATA' WHEN lat <
 UNION ALL SELECT 'late_data', late, CASE WHEN late IS NULL THEN 'NO_DATA' WHEN late < 5 THEN 'GREEN'
        WHEN late <= 10 THEN 'YELLOW' ELSE 'RED' END FROM h"""
 BY_QUERY["sla_alerts"] = SLA_ALERTS
+
+# Every figure is counted anew for each day.
+DASHBOARD_HISTORY = _with(*_S, QUARANTINE) + f"""
+, days AS (SELECT CAST(d AS DATE) AS snapshot_date, CAST(d + INTERVAL 1 DAY AS TIMESTAMPTZ) AS t
+           FROM generate_series(TIMESTAMP '2025-07-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) g(d)),
+b AS (SELECT t, count(ingestion_time) AS n FROM days LEFT JOIN order_rows ON ingestion_time < t GROUP BY t),
+s AS (SELECT t, count(processed_time) AS n,
+        avg(date_sub('second', ingestion_time, processed_time)) FILTER (processed_time >= t - INTERVAL 1 HOUR) AS latency
+      FROM days LEFT JOIN silver ON processed_time < t GROUP BY t),
+q AS (SELECT t, count(quarantine_time) AS n FROM days LEFT JOIN quarantine ON quarantine_time < t GROUP BY t),
+u AS (SELECT t, user_id, {_money('amount')} AS spent FROM days JOIN silver ON processed_time < t GROUP BY t, user_id),
+c AS (SELECT t, count(*) FILTER (spent >= 1000) AS platinum, count(*) FILTER (spent >= 500 AND spent < 1000) AS gold,
+        count(*) FILTER (spent >= 250 AND spent < 500) AS silver, count(*) FILTER (spent < 250) AS bronze FROM u GROUP BY t)
+SELECT snapshot_date, b.n AS bronze_count, s.n AS silver_count, q.n AS quarantine_count,
+       {_pct('q.n', 'b.n')} AS quarantine_pct, latency AS avg_latency_seconds,
+       coalesce(platinum, 0) AS platinum_customers, coalesce(gold, 0) AS gold_customers,
+       coalesce(c.silver, 0) AS silver_customers, coalesce(c.bronze, 0) AS bronze_customers
+FROM days JOIN b USING (t) JOIN s USING (t) JOIN q USING (t) LEFT JOIN c USING (t)"""
+BY_QUERY["dashboard_history"] = DASHBOARD_HISTORY

@@ -1,13 +1,16 @@
-"""The order flow's layers, derived lazily from the stored tables of one folder."""
+"""The order flow's layers, derived lazily from raw orders or read from the tables of an update."""
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.functions.clock import DEFAULT_NOW
 from orderflow.operators import changes, gold, quality
+from orderflow.plans import update
+from orderflow.sinks.tables import exists
 from orderflow.sources import tables
 
 
@@ -79,3 +82,52 @@ class OrderFlow:
     @cached_property
     def cdc_summary(self) -> DataFrame:
         return gold.cdc_metrics_summary(self.audit)
+
+
+class StoredOrderFlow(OrderFlow):
+    """The same layers, read from the folder that an update of the order tables wrote.
+
+    No raw order is validated again.  What depends on ``now``, such as a customer's
+    status, is derived from the stored accepted orders.
+    """
+
+    def _table(self, name: str) -> DataFrame:
+        return update.read_table(self.spark, self.base, name)
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return self._table("bronze_orders")
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self._table("silver_orders")
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return self._table("quarantine_orders")
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return self._table("cdc_audit_log")
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        return self._table("silver_orders_deduped")
+
+    @cached_property
+    def daily_sales(self) -> DataFrame:
+        return self._table("gold_daily_user_sales")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._table("gold_product_performance")
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return self._table("gold_hourly_metrics")
+
+
+def open_flow(spark: SparkSession, base: str, now=DEFAULT_NOW) -> OrderFlow:
+    """The layers of a folder that holds either the tables of an update or raw orders."""
+    stored = exists(spark, os.path.join(base, "bronze_orders"))
+    return (StoredOrderFlow if stored else OrderFlow)(spark, base, now)

@@ -11,10 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.operators import monitoring
 from orderflow.operators.changes import upsert_latest
-from orderflow.plans.flow import OrderFlow
+from orderflow.plans.flow import OrderFlow, StoredOrderFlow
 from orderflow.plans.update import stream_into_bronze
 from orderflow.session import new_work_dir
+from orderflow.sinks import tables as sink
 from orderflow.sources import tables
 from orderflow.sources.tables import BRONZE_SCHEMA
 from orderflow.streaming import gold as gold_stream
@@ -96,3 +98,18 @@ def order_upsert_with_deletes(spark: SparkSession, base: str, out: str | None =
     out = out or new_work_dir(spark, "corrections")
     _corrected(spark, base, out, max_files_per_trigger)
     return corrections.read_orders(spark, out)
+
+
+def dashboard_history(spark: SparkSession, base: str, first_day: str = "2025-07-01", last_day: str = "2025-12-31",
+                      out: str | None = None) -> DataFrame:
+    """Bring the stored orders up to date, then write the dashboard's figures for each day to a history table.
+
+    Running days again replaces their rows.  Returns the whole history.
+    """
+    out = out or new_work_dir(spark, "dashboard")
+    _validated(spark, base, out)
+    flow = StoredOrderFlow(spark, out)
+    figures = monitoring.dashboard_history(flow.bronze, flow.silver, flow.quarantine, first_day, last_day)
+    history = os.path.join(out, "dashboard_history")
+    sink.overwrite_partitions(figures, history, ["snapshot_date"])
+    return sink.read_stored(spark, history, figures.schema)

@@ -69,6 +69,12 @@ def read_current(spark: SparkSession, table_root: str, schema: StructType) -> Da
     return read_stored(spark, version_path(table_root, published[-1]), schema)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def versions(spark: SparkSession, table_root: str) -> list[int]:
     """The table's published versions, oldest first, on any file system that Spark reads.
 
