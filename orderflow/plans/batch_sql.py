@@ -650,3 +650,6 @@ SELECT snapshot_date, b.n AS bronze_count, s.n AS silver_count, q.n AS quarantin
        coalesce(c.silver, 0) AS silver_customers, coalesce(c.bronze, 0) AS bronze_customers
 FROM days JOIN b USING (t) JOIN s USING (t) JOIN q USING (t) LEFT JOIN c USING (t)"""
 BY_QUERY["dashboard_history"] = DASHBOARD_HISTORY
+
+BY_QUERY["quarantine_replay_stream"] = f"""
+SELECT * FROM ({SILVER_ORDERS}) UNION ALL SELECT * FROM ({BY_QUERY["quarantine_replay"]})"""

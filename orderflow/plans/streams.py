@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.functions.clock import DEFAULT_NOW
 from orderflow.operators import monitoring
 from orderflow.operators.changes import upsert_latest
 from orderflow.plans.flow import OrderFlow, StoredOrderFlow
@@ -41,6 +42,17 @@ def bronze_to_silver_stream(spark: SparkSession, base: str, out: str | None = No
     return validate.read_silver(spark, os.path.join(out, "silver_orders"))
 
 
+def quarantine_replay_stream(spark: SparkSession, base: str, reason: str = "INVALID_AMOUNT",
+                             replay_time: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Bring rows quarantined for ``reason`` back into the live silver table; returns that table."""
+    out = out or new_work_dir(spark, "replay")
+    _validated(spark, base, out)
+    silver = os.path.join(out, "silver_orders")
+    validate.run_replay(append.follow(spark, os.path.join(out, "bronze_orders"), BRONZE_SCHEMA), silver,
+                        os.path.join(out, "_checkpoints", "replay"), reason, replay_time=replay_time)
+    return validate.read_silver(spark, silver)
+
+
 def silver_to_gold_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Keep daily user sales and product performance current from the silver stream.
 
@@ -59,7 +71,7 @@ def order_upsert_stream(spark: SparkSession, base: str, out: str | None = None,
     """Keyed upsert of the silver stream by order id, sequenced by event time; returns the current table."""
     out = out or new_work_dir(spark, "upsert")
     _validated(spark, base, out)
-    silver = append.follow(spark, os.path.join(out, "silver_orders"), validate.SILVER_SCHEMA, max_files_per_trigger)
+    silver = validate.follow_silver(spark, os.path.join(out, "silver_orders"), max_files_per_trigger)
     upsert.run_upsert(silver, os.path.join(out, "orders_current"),
                       os.path.join(out, "_checkpoints", "upsert"))
     return upsert.read_current(spark, os.path.join(out, "orders_current"), validate.SILVER_SCHEMA)

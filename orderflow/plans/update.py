@@ -14,14 +14,17 @@ row, and the refreshed tables are rebuilt from the same rows, unchanged.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderflow.functions.clock import DEFAULT_NOW
 from orderflow.operators import changes, gold, windows
 from orderflow.session import new_work_dir, use_utc
-from orderflow.sinks.tables import materialize
+from orderflow.sinks.tables import materialize, publish_version, read_current
 from orderflow.sources import tables
 from orderflow.sources.tables import BRONZE_COLUMNS, BRONZE_SCHEMA
 from orderflow.streaming import append, validate
@@ -48,7 +51,7 @@ def stream_into_bronze(spark: SparkSession, base: str, out: str) -> None:
 
 
 def _stream_audit(spark: SparkSession, out: str) -> None:
-    silver = append.follow(spark, os.path.join(out, "silver_orders"), validate.SILVER_SCHEMA)
+    silver = validate.follow_silver(spark, os.path.join(out, "silver_orders"))
     audit = append.to_table(changes.cdc_audit_log(silver), os.path.join(out, "cdc_audit_log"))
     append.run(audit, os.path.join(out, "_checkpoints", "audit"))
 
@@ -56,8 +59,10 @@ def _stream_audit(spark: SparkSession, out: str) -> None:
 def read_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A table written by this job."""
     path = os.path.join(out, name)
+    if name == "silver_orders":
+        return validate.read_silver(spark, path)
     schemas = {
-        "bronze_orders": BRONZE_SCHEMA, "silver_orders": validate.SILVER_SCHEMA,
+        "bronze_orders": BRONZE_SCHEMA,
         "quarantine_orders": validate.QUARANTINE_SCHEMA, "cdc_audit_log": AUDIT_SCHEMA,
     }
     if name in schemas:
@@ -111,3 +116,26 @@ def order_tables_update(spark: SparkSession, base: str, out: str | None = None,
     out = out or new_work_dir(spark, "order-tables")
     stream_into_bronze(spark, base, out)
     return update_from_bronze(spark, out, tables.landing_files(spark, base), now)
+
+
+SET_SCHEMA = "table_name string, row_count bigint, folder string"
+
+
+def rebuild(spark: SparkSession, root: str, fill_bronze: Callable[[str, str], None], landing: DataFrame | None,
+            now=DEFAULT_NOW) -> str:
+    """Build all tables anew below ``root``, and switch readers to them once every table is complete.
+
+    ``fill_bronze(table, checkpoint)`` ingests everything into an empty table.  The tables
+    get a folder of their own, which this returns; the switch is one published list of them.
+    """
+    out = os.path.join(root, f"tables-{uuid.uuid4().hex[:12]}")
+    fill_bronze(os.path.join(out, "bronze_orders"), os.path.join(out, "_checkpoints", "ingest"))
+    counts = update_from_bronze(spark, out, landing, now)
+    publish_version(counts.withColumn("folder", F.lit(out)), os.path.join(root, "current"))
+    return out
+
+
+def current_tables(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete set of tables that ``rebuild`` made."""
+    published = read_current(spark, os.path.join(root, "current"), StructType.fromDDL(SET_SCHEMA))
+    return published.select("folder").first().folder

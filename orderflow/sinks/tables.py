@@ -69,10 +69,21 @@ def read_current(spark: SparkSession, table_root: str, schema: StructType) -> Da
     return read_stored(spark, version_path(table_root, published[-1]), schema)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark reads."""
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whichever of those that Spark reads."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    found, files = _located(spark, path)
+    return files.exists(found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists, so that a stream can wait for its first file."""
+    found, files = _located(spark, path)
+    files.mkdirs(found)
 
 
 def versions(spark: SparkSession, table_root: str) -> list[int]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderflow.operators import gold
 from orderflow.sinks import tables as sink
 from orderflow.streaming import append
-from orderflow.streaming.validate import SILVER_SCHEMA, read_silver
+from orderflow.streaming.validate import follow_silver, read_silver
 
 DAILY_SCHEMA = (
     "order_date date, user_id string, total_orders bigint, total_sales double, avg_order_value double, "
@@ -47,7 +47,7 @@ def refresh_products(spark: SparkSession, silver: DataFrame, touched_rows: DataF
 
 def run_gold_stream(spark: SparkSession, silver_dir: str, daily_dir: str, product_dir: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, continuous: str | None = None):
-    changes = append.follow(spark, silver_dir, SILVER_SCHEMA, max_files_per_trigger)
+    changes = follow_silver(spark, silver_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         silver = read_silver(spark, silver_dir)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.changes import history_drop_stale
 from orderflow.session import use_utc
 from orderflow.streaming import append
-from orderflow.streaming.validate import SILVER_SCHEMA, read_silver
+from orderflow.streaming.validate import SILVER_SCHEMA, follow_silver, read_silver
 
 HISTORY_SCHEMA = SILVER_SCHEMA + ", __START_AT timestamp, __END_AT timestamp, __IS_CURRENT boolean"
 
@@ -26,7 +26,7 @@ HISTORY_SCHEMA = SILVER_SCHEMA + ", __START_AT timestamp, __END_AT timestamp, __
 def run_history(spark: SparkSession, silver_dir: str, target: str, checkpoint: str, key: str = "order_id",
                 max_files_per_trigger: int | None = None, continuous: str | None = None):
     use_utc(spark)
-    changes = append.follow(spark, silver_dir, SILVER_SCHEMA, max_files_per_trigger)
+    changes = follow_silver(spark, silver_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()

@@ -9,12 +9,14 @@ owns the folder ``batch_id=N`` of the counts, and a retry replaces it.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import quality
 from orderflow.session import use_utc
+from orderflow.sinks.tables import exists, make_folder
 from orderflow.streaming import append
 
 SILVER_SCHEMA = (
@@ -60,8 +62,42 @@ def run_validation(bronze_stream: DataFrame, landing: DataFrame | None, silver_d
     return queries
 
 
+def replay_parts(silver_dir: str) -> dict[str, str]:
+    """Where silver keeps the rows that came back from quarantine, by the reason they were there.
+
+    A table's log has one writer, so each replay appends to a part of its own.
+    """
+    return {reason: os.path.join(silver_dir, "replayed", reason) for reason, _ in quality.quarantine_conditions()}
+
+
+def run_replay(bronze_stream: DataFrame, silver_dir: str, checkpoint: str, reason: str = "INVALID_AMOUNT",
+               relaxed: Sequence[quality.Rule] | None = None, replay_time=None, continuous: str | None = None):
+    """Append rows quarantined for ``reason`` to silver if they pass the relaxed rules, while validation runs on.
+
+    The stream's checkpoint is its own, and a reason has one checkpoint for good: then every row
+    comes back once at most.  Quarantine rows stay, and are read from bronze, which has all columns.
+    """
+    rows = quality.replay_quarantine(bronze_stream, None, reason, relaxed, replay_time)
+    writer = append.to_table(rows, replay_parts(silver_dir)[reason])
+    return append.run(writer, os.path.join(checkpoint, reason), continuous)
+
+
+def follow_silver(spark: SparkSession, silver_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accepted orders as a stream, each once, also those that come back from quarantine."""
+    rows = append.follow(spark, silver_dir, SILVER_SCHEMA, max_files_per_trigger)
+    for part in replay_parts(silver_dir).values():
+        make_folder(spark, part)
+        rows = rows.unionByName(append.follow(spark, part, SILVER_SCHEMA, max_files_per_trigger))
+    return rows
+
+
 def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    return append.read(spark, silver_dir, SILVER_SCHEMA)
+    """All accepted orders, also those that came back from quarantine."""
+    rows = append.read(spark, silver_dir, SILVER_SCHEMA)
+    for part in replay_parts(silver_dir).values():
+        if exists(spark, part):
+            rows = rows.unionByName(append.read(spark, part, SILVER_SCHEMA))
+    return rows
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
