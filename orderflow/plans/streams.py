@@ -21,7 +21,7 @@ from orderflow.sinks import tables as sink
 from orderflow.sources import tables
 from orderflow.sources.tables import BRONZE_SCHEMA
 from orderflow.streaming import gold as gold_stream
-from orderflow.streaming import append, corrections, history, upsert, validate
+from orderflow.streaming import append, corrections, history, redelivered, upsert, validate
 
 
 def _validated(spark: SparkSession, base: str, out: str, max_files_per_trigger: int | None = None) -> None:
@@ -125,3 +125,15 @@ def dashboard_history(spark: SparkSession, base: str, first_day: str = "2025-07-
     history = os.path.join(out, "dashboard_history")
     sink.overwrite_partitions(figures, history, ["snapshot_date"])
     return sink.read_stored(spark, history, figures.schema)
+
+
+def reingest_corrected_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Bring the stored orders up to date, then replace the rows of files that were delivered again, corrected.
+
+    Returns the raw orders as readers see them afterwards; accepted and quarantined orders
+    and daily user sales follow (``orderflow.streaming.redelivered``).
+    """
+    out = out or new_work_dir(spark, "redelivered")
+    _validated(spark, base, out)
+    redelivered.replace_corrected_files(spark, tables.order_json(spark, base), tables.landing_files(spark, base), out)
+    return redelivered.read_bronze(spark, out)
