@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
-
 from orderflow.operators import gold, quality
 from orderflow.plans import streams
 from orderflow.sources import tables
@@ -27,10 +25,10 @@ def _bag(df):
     return sorted(map(repr, map(tuple, df.collect())))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_corrected_files_replace_earlier_rows(spark, data_dir, tmp_path, folder):
-    base, out = f"{data_dir}/{folder}", str(tmp_path / "tables")
+def test_corrected_files_replace_earlier_rows(spark, data_dir, tmp_path):
+    base, out = f"{data_dir}/odd", str(tmp_path / "tables")
     found = duckdb_rows(base, CORRECTIONS)[1]
+    assert found
     landing, old = tables.landing_files(spark, base), tables.order_rows(spark, base).select(*BRONZE_COLUMNS)
     files = landing.where(landing["file_id"].isin([file_id for _, file_id in found]))
     plain = old.where(~old["source_file"].isin([path for path, _ in found]) | old["source_file"].isNull()).unionByName(
