@@ -2,7 +2,6 @@
 
 from orderflow.functions.clock import (
     as_instant,
-    hours_before,
     instant_minus,
     whole_hours_between,
     whole_minutes_between,
@@ -20,7 +19,6 @@ from orderflow.functions.parse import parse_event_time
 
 __all__ = [
     "as_instant",
-    "hours_before",
     "instant_minus",
     "whole_hours_between",
     "whole_minutes_between",

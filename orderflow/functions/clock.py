@@ -50,10 +50,6 @@ def instant_minus(now: Column, duration: str | int | float | dt.timedelta) -> Co
     return now - _interval(parse_duration(duration))
 
 
-def hours_before(ts: Column, hours: float) -> Column:
-    return ts - _interval(hours * 3600)
-
-
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds elapsed from ``start`` to ``end``, truncated toward zero."""
     return F.timestamp_diff("SECOND", start, end)
