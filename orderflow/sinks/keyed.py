@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.sinks.tables import COMPRESSION
+
 BATCH = "_batch"
 
 
@@ -36,7 +38,7 @@ def folders(spark: SparkSession, table: str, before: int | None = None) -> list[
 def write(rows: DataFrame, table: str, batch: int, everything: bool = False) -> None:
     """Write a batch's changed rows, or all current rows after it."""
     numbered = rows if everything else rows.withColumn(BATCH, F.lit(batch).cast("long"))
-    numbered.write.mode("overwrite").parquet(os.path.join(table, f"{'upto' if everything else 'batch'}={batch}"))
+    numbered.write.mode("overwrite").option("compression", COMPRESSION).parquet(os.path.join(table, f"{'upto' if everything else 'batch'}={batch}"))
 
 
 def changes(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
@@ -46,6 +48,11 @@ def changes(spark: SparkSession, table: str, schema: str, before: int | None = N
     return spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
 
 
+def from_one_batch(rows: DataFrame) -> bool:
+    """Whether all files of a table are in one batch's folder, so that its rows are the newest of their keys."""
+    return len({os.path.dirname(path) for path in rows.inputFiles()}) < 2
+
+
 def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of each key, the row of the newest batch.  Null is a key like others."""
     order = Window.partitionBy(*keys).orderBy(F.desc(BATCH))

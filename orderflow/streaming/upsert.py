@@ -11,36 +11,41 @@ table is, per key, the row from the newest batch folder that holds it.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.changes import ARRIVAL_COLUMNS, TIE_COLUMNS
 from orderflow.session import use_utc
+from orderflow.sinks import keyed
+from orderflow.sinks.tables import COMPRESSION
 from orderflow.streaming import append
 
-# Stands in for a missing arrival clock, so such a row counts as arriving last.
-LATEST_TEXT = "9999-12-31 23:59:59"
 
+def _ranked(columns: Sequence[str], key: str, sequence: str) -> Column:
+    """A row without its key; the least wins: greater sequence first, then earlier arrival, then the least row.
 
-def _rank(sequence: str) -> Column:
-    """Ascending rank of a row: greater sequence first, then earlier arrival, then the least row."""
-    latest = F.lit(LATEST_TEXT).cast("timestamp")
-    arrival = [F.coalesce(F.col(c), latest) if c != "source_file" else F.col(c) for c in ARRIVAL_COLUMNS]
-    return F.struct(
-        (-F.unix_micros(F.col(sequence))).alias("_seq"),
-        *[a.alias(f"_a{i}") for i, a in enumerate(arrival)],
-        *[F.col(c).alias(f"_t{i}") for i, c in enumerate(TIE_COLUMNS)],
-        F.col("file_modified_time").alias("_fm"),
-    )
+    A missing arrival clock counts as arriving last.
+    """
+    ranked = [c for c in [*ARRIVAL_COLUMNS, *TIE_COLUMNS, "file_modified_time"] if c not in (key, sequence)]
+    fields = [(-F.unix_micros(sequence)).alias("_sequence")]
+    for c in ranked:
+        if c in ARRIVAL_COLUMNS and c != "source_file":
+            fields.append(F.col(c).isNull().alias(f"_no_{c}"))
+        fields.append(F.col(c))
+    return F.struct(*fields, *(c for c in columns if c not in (key, sequence, *ranked)))
 
 
 def best_per_key(rows: DataFrame, key: str = "order_id", sequence: str = "order_timestamp") -> DataFrame:
-    """Per key, the row that wins the upsert; works on a stream (update mode) or a batch."""
-    cols = rows.columns
+    """Per key, the row that wins the upsert; works on a stream (update mode) or a batch.
+
+    Rank and row are one struct, so that each value is shuffled and kept in the state once.
+    """
     valid = rows.filter(F.col(key).isNotNull() & F.col(sequence).isNotNull())
-    best = valid.groupBy(key).agg(F.min(F.struct(_rank(sequence).alias("r"), F.struct(*cols).alias("row"))).alias("b"))
-    return best.select(*[F.col(f"b.row.{c}").alias(c) for c in cols])
+    best = valid.groupBy(key).agg(F.min(_ranked(rows.columns, key, sequence)).alias("b"))
+    own = {key: F.col(key), sequence: F.timestamp_micros(-F.col("b._sequence"))}
+    return best.select(*(own.get(c, F.col(f"b.{c}")).alias(c) for c in rows.columns))
 
 
 def run_upsert(changes: DataFrame, target: str, checkpoint: str, key: str = "order_id",
@@ -49,8 +54,8 @@ def run_upsert(changes: DataFrame, target: str, checkpoint: str, key: str = "ord
     use_utc(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(target, f"batch_id={batch_id}"))
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+            "compression", COMPRESSION).parquet(os.path.join(target, f"batch_id={batch_id}"))
 
     writer = (best_per_key(changes, key, sequence).writeStream.outputMode("update")
               .foreachBatch(each_batch))
@@ -60,6 +65,8 @@ def run_upsert(changes: DataFrame, target: str, checkpoint: str, key: str = "ord
 def read_current(spark: SparkSession, target: str, schema: str, key: str = "order_id") -> DataFrame:
     """The current table: per key, the row of the newest batch that changed it."""
     rows = spark.read.schema(schema + ", _batch bigint").option("recursiveFileLookup", "true").parquet(target)
+    if keyed.from_one_batch(rows):
+        return rows.drop("_batch")
     w = Window.partitionBy(key).orderBy(F.col("_batch").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_batch")
 

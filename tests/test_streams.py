@@ -98,3 +98,12 @@ def test_streams_over_several_micro_batches(spark, sf_small, tmp_path):
     assert_same_bag(gold_stream.read_daily(spark, str(tmp_path / "daily")), sf_small, batch_sql.DAILY_USER_SALES)
     assert_same_bag(gold_stream.read_products(spark, str(tmp_path / "prod")), sf_small,
                     batch_sql.PRODUCT_PERFORMANCE)
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_current_orders_of_one_micro_batch_are_read_without_a_shuffle(spark, sf_small, tmp_path):
+    current = streams.order_upsert_stream(spark, sf_small, out=str(tmp_path / "u"))
+    assert current.count() > 0 and "Exchange" not in _plan(current)
