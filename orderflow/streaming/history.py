@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.changes import history_drop_stale
 from orderflow.session import use_utc
+from orderflow.sinks import keyed
+from orderflow.sinks.tables import COMPRESSION
 from orderflow.streaming import append
 from orderflow.streaming.validate import SILVER_SCHEMA, follow_silver, read_silver
 
@@ -32,7 +34,7 @@ def run_history(spark: SparkSession, silver_dir: str, target: str, checkpoint: s
         keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
         rows = read_silver(spark, silver_dir).join(keys, key, "left_semi")
         (history_drop_stale(rows, key).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}")))
+         .write.mode("overwrite").option("compression", COMPRESSION).parquet(os.path.join(target, f"batch_id={batch_id}")))
 
     writer = changes.writeStream.foreachBatch(each_batch)
     return append.run(writer, checkpoint, continuous)
@@ -41,5 +43,7 @@ def run_history(spark: SparkSession, silver_dir: str, target: str, checkpoint: s
 def read_history(spark: SparkSession, target: str, key: str = "order_id") -> DataFrame:
     """Per order, the versions written by the newest batch that touched it."""
     rows = spark.read.schema(HISTORY_SCHEMA + ", _batch bigint").option("recursiveFileLookup", "true").parquet(target)
+    if keyed.from_one_batch(rows):
+        return rows.drop("_batch")
     newest = F.max("_batch").over(Window.partitionBy(key))
     return rows.withColumn("_newest", newest).filter(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest")

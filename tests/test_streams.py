@@ -107,3 +107,8 @@ def _plan(rows) -> str:
 def test_current_orders_of_one_micro_batch_are_read_without_a_shuffle(spark, sf_small, tmp_path):
     current = streams.order_upsert_stream(spark, sf_small, out=str(tmp_path / "u"))
     assert current.count() > 0 and "Exchange" not in _plan(current)
+
+
+def test_history_of_one_micro_batch_is_read_without_a_shuffle(spark, sf_small, tmp_path):
+    history = streams.order_history_stream(spark, sf_small, out=str(tmp_path / "h"))
+    assert history.count() > 0 and "Exchange" not in _plan(history)
