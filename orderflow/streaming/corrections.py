@@ -15,7 +15,7 @@ Repeating a micro-batch writes the same rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ VERSION_SCHEMA = (
 VERSION = [field.split()[0] for field in VERSION_SCHEMA.split(", ")]
 VALUES = VERSION[1:6]
 ORDERS, DAILY, PRODUCTS = "orders_current", "gold_daily_user_sales", "gold_product_performance"
+#: What each gold table sums up; of the order's time, only the day.
+SUMMED = {
+    DAILY: ["order_timestamp", "user_id", "product_id", "status", "amount", "processed_time"],
+    PRODUCTS: ["product_id", "user_id", "amount", "processed_time"],
+}
 #: Every so many micro-batches, the tables are written in full.
 REWRITE_EVERY = 20
 
@@ -66,11 +71,9 @@ def _latest(versions: DataFrame) -> DataFrame:
     return best.select("best.*")
 
 
-def _apply(spark: SparkSession, versions: DataFrame, out: str, batch: int) -> None:
-    """Store the versions that take effect and those that they replace, then the gold groups of both."""
-    orders = os.path.join(out, ORDERS)
-    arrived = _latest(versions)
-    earlier = keyed.changes(spark, orders, VERSION_SCHEMA, before=batch).where("sign = 1")
+def _effective(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The versions that take effect, and with the sign -1 those that they replace."""
+    earlier = earlier.where("sign = 1")
     known = keyed.newest(earlier.join(arrived.select("order_id"), "order_id", "left_semi"), ["order_id"])
     pairs = arrived.select("order_id", F.struct(*VERSION).alias("new")).join(
         known.select("order_id", F.struct(*VERSION).alias("old")), "order_id", "left"
@@ -78,7 +81,16 @@ def _apply(spark: SparkSession, versions: DataFrame, out: str, batch: int) -> No
     later = F.struct("new.changed_at", -F.col("new.arrival")) > F.struct("old.changed_at", -F.col("old.arrival"))
     effective = pairs.where(F.col("old").isNull() | later)
     both = effective.select(F.explode(F.array("new", F.col("old").withField("sign", F.lit(-1)))).alias("version"))
-    keyed.write(both.where("version is not null").select("version.*"), orders, batch)
+    return both.where("version is not null").select("version.*")
+
+
+def _apply(spark: SparkSession, versions: DataFrame, out: str, batch: int) -> None:
+    """Store the versions that take effect and those that they replace, then the gold groups of both."""
+    orders = os.path.join(out, ORDERS)
+    arrived = _latest(versions)
+    first = not keyed.folders(spark, orders, before=batch)
+    earlier = None if first else keyed.changes(spark, orders, VERSION_SCHEMA, before=batch)
+    keyed.write(arrived if first else _effective(arrived, earlier), orders, batch)
 
     changed = spark.read.schema(VERSION_SCHEMA).parquet(os.path.join(orders, f"batch={batch}")).where("not gone")
     every = keyed.changes(spark, orders, VERSION_SCHEMA, before=batch + 1).where("not gone")
@@ -89,7 +101,9 @@ def _apply(spark: SparkSession, versions: DataFrame, out: str, batch: int) -> No
     }
     for name, (keys, summary, schema) in tables.items():
         table = os.path.join(out, name)
-        keyed.write(_regrouped(every, changed, keys, summary), table, batch)
+        # In the first batch, every order is new, and so is every group.
+        groups = summary(changed) if first else _regrouped(every, changed, keys, summary, SUMMED[name])
+        keyed.write(groups, table, batch)
         if rewrite:
             current = keyed.newest(keyed.changes(spark, table, schema, before=batch + 1), list(keys))
             keyed.write(current.where("total_orders > 0"), table, batch, everything=True)
@@ -99,17 +113,22 @@ def _apply(spark: SparkSession, versions: DataFrame, out: str, batch: int) -> No
 
 
 def _regrouped(
-    every: DataFrame, changed: DataFrame, keys: dict[str, Column], summary: Callable[[DataFrame], DataFrame]
+    every: DataFrame, changed: DataFrame, keys: dict[str, Column], summary: Callable[[DataFrame], DataFrame],
+    summed: Sequence[str],
 ) -> DataFrame:
-    """The summary of the groups that changed; a group that lost its last order has ``total_orders`` 0."""
+    """The summary of the groups that changed; a group that lost its last order has ``total_orders`` 0.
+
+    A replaced version cancels one with the same values, whichever order that belongs to,
+    so only the columns that are summed up are shuffled.
+    """
     groups = changed.select(*(key.alias(f"_{name}") for name, key in keys.items())).distinct()
-    rows = every.join(groups, [key.eqNullSafe(F.col(f"_{name}")) for name, key in keys.items()], "left_semi")
-    row = F.first(F.struct(*VALUES, "processed_time")).alias("row")
-    held = rows.groupBy("order_id", "changed_at", "arrival").agg(F.sum("sign").alias("held"), row)
-    fresh = summary(held.where("held = 1").select("order_id", "row.*"))
-    empty = groups.join(fresh, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys], "left_anti")
-    empty = empty.select(*(F.col(f"_{name}").alias(name) for name in keys), F.lit(0).cast("long").alias("total_orders"))
-    return fresh.unionByName(empty, allowMissingColumns=True)
+    same = [key.eqNullSafe(F.col(f"_{name}")) for name, key in keys.items()]
+    values = every.withColumn("order_timestamp", F.date_trunc("day", "order_timestamp")).select(*summed, "sign")
+    held = values.join(groups, same, "left_semi").groupBy(*summed).agg(F.sum("sign").cast("int").alias("held"))
+    fresh = summary(held.select(*summed, F.explode(F.array_repeat(F.lit(1), "held"))))
+    found = groups.join(fresh, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys], "left")
+    own = {name: F.col(f"_{name}") for name in keys} | {"total_orders": F.coalesce("total_orders", F.lit(0))}
+    return found.select(*(own.get(name, F.col(name)).alias(name) for name in fresh.columns))
 
 
 def run_corrections(

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from orderflow.operators import gold
 from orderflow.plans import batch_sql, streams
 from orderflow.streaming import append, corrections
 from tests.compare import assert_same_bag
@@ -67,3 +68,14 @@ def test_changes_leave_their_old_groups(spark, tmp_path, monkeypatch):
         os.remove(tmp_path / "checkpoint" / "commits" / name)
     corrections.run_corrections(spark, none, append.follow(spark, log, corrections.CHANGES_SCHEMA), out, str(tmp_path / "checkpoint"))
     assert [x.total_sales for x in corrections.read_daily(spark, out).collect()] == [7.5]
+
+
+def test_gold_groups_shuffle_only_what_they_sum_up(spark):
+    """Made-up versions: two orders with equal values, of which one is replaced, leave one."""
+    row = ("u1", "p1", 10.0, "pending", at(1), at(1), at(1), -1, False)
+    every = spark.createDataFrame([("o1", *row, 1), ("o2", *row, 1), ("o2", *row, -1)], corrections.VERSION_SCHEMA)
+    keys, summed = {"product_id": F.col("product_id")}, corrections.SUMMED[corrections.PRODUCTS]
+    found = corrections._regrouped(every, every, keys, gold.product_performance, summed)
+    assert [(x.product_id, x.total_orders, x.total_revenue) for x in found.collect()] == [("p1", 1, 10.0)]
+    shuffled = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert shuffled and not any("order_id" in line for line in shuffled)
