@@ -105,7 +105,8 @@ def _parents(nodes: DataFrame, fanout: int) -> DataFrame:
 def _with_siblings(tree: list[DataFrame], tops: DataFrame, fanout: int) -> DataFrame:
     """The rows of the leaves with what ``tops`` has for their groups, and their ``siblings``.
 
-    The ``siblings`` of ``tops`` are those above each group's last node.
+    The ``siblings`` of ``tops`` are those above each group's last node.  Every level is stored, so
+    that plans stay small however high the tree is.
     """
     named = [name for name in tops.columns if name not in ("group", "siblings")]
     children = None
@@ -114,6 +115,8 @@ def _with_siblings(tree: list[DataFrame], tops: DataFrame, fanout: int) -> DataF
         if children is not None:
             nodes = nodes.union(level.where("size > 1").join(children, ["group", "place"]).select(*nodes.columns))
         children = _children(nodes, named, fanout, leaves=level is tree[1])
+        if level is not tree[1]:
+            children = stored(children, "merkle-siblings")
     alone = tree[0].where("size = 1").join(tops, "group").select("node.row", *named, "siblings")
     return alone if children is None else alone.union(children.select(*alone.columns))
 

@@ -61,6 +61,15 @@ def test_proofs_equal_a_plain_tree(spark):
         assert sorted(found_proofs(spark, rows, fanout), key=repr) == sorted(plain_proofs(rows, fanout), key=repr)
 
 
+def test_plans_do_not_grow_with_the_tree(spark):
+    def joins(count: int) -> int:
+        leaves = spark.range(count).selectExpr("'a' source", "id doc_id", "sha2(string(id), 256) leaf")
+        plan = merkle.proofs(leaves, "source", "doc_id", "leaf", 2)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("Join ")
+
+    assert 0 < joins(100) == joins(10)
+
+
 def test_one_row_and_none(spark):
     assert found_proofs(spark, [("a", 1, sha("x"))], 3) == [(1, sha("x"), sha("x"), sha("x"), [])]
     assert found_proofs(spark, [], 3) == []
