@@ -49,6 +49,18 @@ def test_long_words_merge_like_short_ones(tokenizer):
         assert [x for x in together.tolist() if x >= 0] == expected
 
 
+def test_many_words_merge_in_parts_of_bounded_size(tokenizer, monkeypatch):
+    known = bpe.Vocabulary(bpe.read_vocabulary())
+    own = random.Random(8)
+    text = " ".join("".join(own.choices("etaoinshrdlu", k=own.randint(1, 40))) for _ in range(2_000))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    places, merged = [], known.merged
+    monkeypatch.setattr(bpe, "PLACES", 1_000)
+    monkeypatch.setattr(known, "merged", lambda words, width: places.append(len(words) * width) or merged(words, width))
+    assert known.encode([text])[0].tolist() == expected
+    assert max(places) <= 1_000
+
+
 def test_ids_that_are_no_text_decode_like_the_library(spark, tokenizer):
     own = random.Random(7)
     rows = [(None,), ([],), *(([own.randrange(50_257) for _ in range(9)],) for _ in range(200))]
