@@ -59,5 +59,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"corpus-{name}")
+        docs = stored(stage(spark, docs, folder), f"corpus-{name}", batch=1000)
     return docs

@@ -156,6 +156,20 @@ def test_nine_in_ten_of_all_similar_pairs_are_linked(spark):
     assert all(found[i] // 4 == i // 4 for i in found)
 
 
+def test_few_pairs_are_made_of_many_texts_that_are_not_quite_alike(spark):
+    original = words(77, 150)
+    texts = [" ".join(edited(original, 0.12, i)) for i in range(100)]
+    texts += [f"{text} end" for text in texts[:20]]
+    hashes = [near.word_hashes(np.frombuffer(t.encode(), np.uint8)).astype(np.uint32) for t in texts]
+    similar = {(i, j) for j in range(len(texts)) for i in range(j) if near.aligned_share(hashes[i], hashes[j], 0.8) >= 0.8}
+    members = spark.createDataFrame(
+        [(i, len(own), bucket, i) for i, own in enumerate(hashes) for bucket in (5, 6)], "node long, size int, bucket long, root long")
+    stored = spark.createDataFrame([(i, own.tobytes()) for i, own in enumerate(hashes)], "node long, words binary")
+    pairs = [tuple(sorted(r)) for r in near._between_classes(members, stored, 0.8).collect()]
+    assert len(pairs) == len(set(pairs)) and similar <= set(pairs)
+    assert len(similar) >= 20 and len(pairs) < 400
+
+
 def test_one_row_of_each_class_stays_whatever_its_doc_id(spark):
     first, second, third, fourth, fifth = (" ".join(words(3000 + i, 200)) for i in range(5))
     rows = [(None, first), (4, first + " end"), (3, first), (None, second), (None, second + " end"), (5, third), (5, third)]
